@@ -120,7 +120,7 @@ def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
     feed.publish(0)
     first = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, console_rows=None)
     try:
-        drive([first], [feed], first=0, last=max(half - 1, 0))
+        drive([first], [feed], first=1, last=half - 1)
     finally:
         first.stop()
     second = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, console_rows=None)
@@ -239,7 +239,7 @@ def message_sink(spark: SparkSession, folder: str) -> DataFrame:
     feed.publish(0)
     q = write_messages(read_messages(spark, ticks).select("value"), dest, checkpoint)
     try:
-        drive([q], [feed], first=0, last=max(half - 1, 0))
+        drive([q], [feed], first=1, last=half - 1)
     finally:
         q.stop()
     q = write_messages(read_messages(spark, ticks).select("value"), dest, checkpoint)
@@ -438,7 +438,7 @@ def load_restart_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     feed.publish(0)
     q = start()
     try:
-        drive([q], [feed], first=0, last=max(half - 1, 0))
+        drive([q], [feed], first=1, last=half - 1)
     finally:
         q.stop()
     q = start(retry_batch=int(q.lastProgress["batchId"]) + 1 if q.lastProgress else 1)

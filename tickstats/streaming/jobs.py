@@ -90,8 +90,8 @@ def zscore_plan(
 ) -> DataFrame:
     """Nested z-scores (``timestamp, symbol, windows``) from a tick topic and a statistics topic."""
     specs = as_specs(catalogue)
-    ticks_df = with_lateness(tick_stream(spark, ticks), lateness)
-    matched = stream_match(ticks_df, published_stats_stream(spark, stats, lateness), specs, "previous", lateness)
+    stats_df = published_stats_stream(spark, stats, lateness)
+    matched = stream_match(tick_stream(spark, ticks), stats_df, specs, "previous", lateness)
     return stream_nest_zscores(stream_score(matched), specs)
 
 

@@ -36,7 +36,8 @@ def stream_match(
     ``stats`` holds ``symbol, window, avg_price, std_price``, the window end in
     ``timestamp`` and a watermarked event-time column ``stats_time`` (the
     window's last microsecond for computed statistics, or the end itself for
-    published ones).  ``ticks`` gets a watermark here if it has none.
+    published ones).  ``ticks`` must not carry a watermark yet: the tick side's
+    lateness is declared here.
     """
     if align not in ("previous", "exact"):
         raise ValueError(f"align must be 'previous' or 'exact', not {align!r}")

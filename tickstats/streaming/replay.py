@@ -115,6 +115,8 @@ def drive(
     """
     n = max(f.slices for f in feeds)
     last = n - 1 if last is None else last
+    for q in queries:
+        q.processAllAvailable()
     for i in range(first, last + 1):
         for f in feeds:
             if i < f.slices:
@@ -143,8 +145,6 @@ def run_to_end(
         f.publish(0)
     queries = list(start())
     try:
-        for q in queries:
-            q.processAllAvailable()
         drive(queries, feeds, first=1, flush=flush)
     finally:
         stop_all(queries)
