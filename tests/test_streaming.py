@@ -20,7 +20,10 @@ SCHEMA = "symbol string, price double, timestamp timestamp"
 def _run(spark, batches, build, tmp):
     src, out, chk = (os.path.join(tmp, d) for d in ("src", "out", "chk"))
     spark.createDataFrame([], SCHEMA).write.parquet(src)
-    stream = lambda: spark.readStream.schema(SCHEMA).parquet(src)
+
+    def stream():
+        return spark.readStream.schema(SCHEMA).parquet(src)
+
     q = build(stream).writeStream.format("parquet").option("path", out).option("checkpointLocation", chk).start()
     dropped = 0
     try:
@@ -38,7 +41,9 @@ def _run(spark, batches, build, tmp):
 
 
 def test_late_data_is_decided_per_window(spark):
-    a = lambda p, s: ("A", p, at(s).replace(tzinfo=None))
+    def a(p, s):
+        return ("A", p, at(s).replace(tzinfo=None))
+
     batches = [
         [a(10.0, 5), a(20.0, 20)],
         [a(30.0, 45)],

@@ -17,12 +17,14 @@ from tickstats.operators.stats import (
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 from tickstats.sources.tables import read_catalogue, read_table, read_ticks
 
+MESSAGE_COLUMNS = ("msg_offset", "broker_time", "value")
+
 # ------------------------------------------------------------ quotes → ticks
 
 
 def admitted_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Quote responses whose body is a JSON object with a symbol and a price key."""
-    quotes = read_table(spark, folder, "quote_responses")
+    quotes = read_table(spark, folder, "quote_responses", ("response_id", "received_at", "body"))
     return M.admit_quotes(quotes).select("response_id", "received_at", "body")
 
 
@@ -46,7 +48,7 @@ def quote_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def decoded_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Tick messages decoded to wire ticks (text fields)."""
-    return M.decode_ticks(read_table(spark, folder, "tick_messages"))
+    return M.decode_ticks(read_table(spark, folder, "tick_messages", MESSAGE_COLUMNS))
 
 
 def typed_ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,7 @@ def typed_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue statistics from every tick message, as a backfill of the stream."""
-    ticks = M.decode_typed_ticks(read_table(spark, folder, "tick_messages"), keep=())
+    ticks = M.decode_typed_ticks(read_table(spark, folder, "tick_messages", MESSAGE_COLUMNS), keep=())
     return multi_window_stats(ticks, read_catalogue(spark, folder))
 
 
@@ -136,17 +138,17 @@ def archive_zscore_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics messages of either form as flat rows."""
-    return M.decode_stats(read_table(spark, folder, "stats_messages"))
+    return M.decode_stats(read_table(spark, folder, "stats_messages", MESSAGE_COLUMNS))
 
 
 def published_nested_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Nested statistics messages expanded to one row per list element."""
-    return M.explode_stats(read_table(spark, folder, "stats_messages"))
+    return M.explode_stats(read_table(spark, folder, "stats_messages", MESSAGE_COLUMNS))
 
 
 def regrouped_published_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Published statistics of either form regrouped per window end and symbol."""
-    entries = M.stats_entries(read_table(spark, folder, "stats_messages"), keep=())
+    entries = M.stats_entries(read_table(spark, folder, "stats_messages", MESSAGE_COLUMNS), keep=())
     return nest_published_stats(entries, DEFAULT_CATALOGUE)
 
 
@@ -156,7 +158,7 @@ def scores_from_published_stats(spark: SparkSession, folder: str) -> DataFrame:
     Published statistics use the fixed project catalogue; labels outside it
     never match.
     """
-    entries = M.stats_entries(read_table(spark, folder, "stats_messages"), keep=())
+    entries = M.stats_entries(read_table(spark, folder, "stats_messages", MESSAGE_COLUMNS), keep=())
     matched = match_ticks(read_ticks(spark, folder), entries, DEFAULT_CATALOGUE, "previous")
     return score_matches(matched)
 
@@ -166,12 +168,12 @@ def scores_from_published_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def decoded_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Z-score messages as nested records with a typed time."""
-    return M.decode_zscores(read_table(spark, folder, "zscore_messages"))
+    return M.decode_zscores(read_table(spark, folder, "zscore_messages", MESSAGE_COLUMNS))
 
 
 def flat_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Z-score messages flattened to one row per list element."""
-    nested = M.decode_zscores(read_table(spark, folder, "zscore_messages"), keep=())
+    nested = M.decode_zscores(read_table(spark, folder, "zscore_messages", MESSAGE_COLUMNS), keep=())
     return M.explode_zscores(nested)
 
 

@@ -30,7 +30,9 @@ from tickstats.sources.sinks import (
     topic_sink,
     write_messages,
 )
-from tickstats.sources.tables import read_catalogue, read_table, read_ticks
+from tickstats.sources.tables import read_catalogue, read_table, spread
+
+MESSAGE_COLUMNS = ("msg_offset", "broker_time", "value")
 from tickstats.sources.topics import Topic, read_messages, read_topic_table
 from tickstats.streaming import jobs
 from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_score
@@ -55,7 +57,7 @@ def _not_marker(col: str = "symbol"):
 
 
 def _topic_feed(spark: SparkSession, folder: str, table: str, run: str, slices: int = SLICES):
-    rows = read_table(spark, folder, table).select("msg_offset", "broker_time", "value")
+    rows = read_table(spark, folder, table, ("msg_offset", "broker_time", "value"))
     path = f"{run}/topics/{table}"
     return Topic(path=path), TopicFeed(spark, rows, path, "msg_offset", slices)
 
@@ -67,7 +69,13 @@ def _archive_feed(spark: SparkSession, folder: str, run: str, slices: int = SLIC
     in scan order, and one staged copy fixes those numbers before slicing.
     """
     staged_path = f"{run}/staged/tick_history"
-    read_ticks(spark, folder).withColumn("_seq", F.monotonically_increasing_id()).write.parquet(staged_path)
+    numbered = read_table(spark, folder, "tick_history").select(
+        F.col("symbol").cast("string"),
+        F.col("price").cast("double"),
+        F.col("timestamp").cast("timestamp"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    spread(numbered).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     path = f"{run}/topics/tick_history"
     return path, staged.schema, TopicFeed(spark, staged, path, "_seq", slices)
@@ -359,7 +367,7 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("window")
         .agg(F.sum("ticks").alias("streamed"), F.count(F.lit(1)).alias("windows_emitted"))
     )
-    typed = decode_typed_ticks(read_table(spark, folder, "tick_messages"), keep=()).where(
+    typed = decode_typed_ticks(read_table(spark, folder, "tick_messages", MESSAGE_COLUMNS), keep=()).where(
         F.col("timestamp").isNotNull()
     )
     labels = F.array(*[F.lit(w.label) for w in catalogue])

@@ -18,13 +18,32 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core of the cluster.
+
+    A table stored as a few large row groups scans as a few tasks, which
+    would leave JSON decoding and the map side of every aggregate on a
+    handful of cores.  Only such under-split scans get a round-robin
+    repartition; a table that already splits into enough partitions (any
+    large table) is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """A table from ``folder``; with ``columns``, only those, spread over the cluster's cores."""
+    df = spark.read.parquet(table_path(folder, name))
+    if columns is None:
+        return df
+    return spread(df.select(*columns))
 
 
 def read_ticks(spark: SparkSession, folder: str, name: str = "tick_history") -> DataFrame:
     """Typed ticks ``symbol, price, timestamp`` from an archive table."""
-    return read_table(spark, folder, name).select(
+    return read_table(spark, folder, name, ("symbol", "price", "timestamp")).select(
         F.col("symbol").cast("string"),
         F.col("price").cast("double"),
         F.col("timestamp").cast("timestamp"),
