@@ -77,7 +77,7 @@ def encode_ticks(ticks: DataFrame, keep: tuple[str, ...] = ("response_id",)) ->
         F.col("price").cast("string").alias("price"),
         F.col("timestamp").alias("timestamp"),
     )
-    return ticks.select(*keep, json_bytes(payload).alias("value"))
+    return ticks.select(*keep, json_bytes(payload, numeric=()).alias("value"))
 
 
 def restamp_quotes(
