@@ -21,7 +21,7 @@ from tickstats.operators.messages import (
     encode_ticks,
 )
 from tickstats.schemas import DEFAULT_CATALOGUE
-from tickstats.session import new_run_dir
+from tickstats.session import default_state_partitions, new_run_dir, state_partitions
 from tickstats.sources.sinks import (
     Collection,
     fan_out,
@@ -82,13 +82,15 @@ def _archive_feed(spark: SparkSession, folder: str, run: str, slices: int = SLIC
 
 
 def _file_sink(df: DataFrame, path: str, checkpoint: str):
-    return (
+    spark = df.sparkSession
+    writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
-        .start()
     )
+    with state_partitions(spark, default_state_partitions(spark)):
+        return writer.start()
 
 
 def _archive_stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -101,11 +103,12 @@ def _archive_stream(spark: SparkSession, path: str, schema) -> DataFrame:
 def moving_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics job over the tick topic; returns the statistics topic decoded."""
     run = new_run_dir(spark, "moving-stats")
+    parts = default_state_partitions(spark)
     catalogue = read_catalogue(spark, folder)
     ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
     stats = Topic(path=f"{run}/topics/stats")
     run_to_end(
-        lambda: [jobs.start_moving_stats(spark, ticks, stats, f"{run}/checkpoints/stats", catalogue)],
+        lambda: [jobs.start_moving_stats(spark, ticks, stats, f"{run}/checkpoints/stats", catalogue, state_partitions=parts)],
         [feed],
         [tick_marker(spark)],
     )
@@ -120,18 +123,19 @@ def _decoded_stats_topic(spark: SparkSession, stats: Topic) -> DataFrame:
 def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics job stopped after half the input and restarted from its checkpoint."""
     run = new_run_dir(spark, "moving-stats-restart")
+    parts = default_state_partitions(spark)
     catalogue = read_catalogue(spark, folder)
     ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
     stats = Topic(path=f"{run}/topics/stats")
     checkpoint = f"{run}/checkpoints/stats"
     half = feed.slices // 2
     feed.publish(0)
-    first = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, console_rows=None)
+    first = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, console_rows=None, state_partitions=parts)
     try:
         drive([first], [feed], first=1, last=half - 1)
     finally:
         first.stop()
-    second = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, console_rows=None)
+    second = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, console_rows=None, state_partitions=parts)
     try:
         drive([second], [feed], first=max(half, 1), flush=[tick_marker(spark)])
     finally:
@@ -142,11 +146,14 @@ def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
 def zscore_job(spark: SparkSession, folder: str) -> DataFrame:
     """The z-score job over the tick topic and the published statistics topic."""
     run = new_run_dir(spark, "zscores")
+    parts = default_state_partitions(spark)
     ticks, tick_feed = _topic_feed(spark, folder, "tick_messages", run)
     stats, stats_feed = _topic_feed(spark, folder, "stats_messages", run)
     zscores = Topic(path=f"{run}/topics/zscores")
     run_to_end(
-        lambda: [jobs.start_zscores(spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", DEFAULT_CATALOGUE)],
+        lambda: [jobs.start_zscores(
+            spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", DEFAULT_CATALOGUE, state_partitions=parts
+        )],
         [tick_feed, stats_feed],
         [tick_marker(spark), stats_marker(spark)],
     )
@@ -181,15 +188,18 @@ def score_ticks_staged(spark: SparkSession, folder: str) -> DataFrame:
     which moves the statistics topic past every real tick.
     """
     run = new_run_dir(spark, "score-staged")
+    parts = default_state_partitions(spark)
     catalogue = read_catalogue(spark, folder)
     ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
     stats = Topic(path=f"{run}/topics/stats")
     zscores = Topic(path=f"{run}/topics/zscores")
     feed.publish(0)
-    stage1 = jobs.start_moving_stats(spark, ticks, stats, f"{run}/checkpoints/stats", catalogue, console_rows=None)
+    stage1 = jobs.start_moving_stats(
+        spark, ticks, stats, f"{run}/checkpoints/stats", catalogue, console_rows=None, state_partitions=parts
+    )
     stage1.processAllAvailable()
     stage2 = jobs.start_zscores(
-        spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", catalogue, console_rows=None
+        spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", catalogue, console_rows=None, state_partitions=parts
     )
     queries = [stage1, stage2]
     try:

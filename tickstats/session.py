@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,31 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if run.startswith("/") or run.startswith("file:"):
         os.makedirs(run.removeprefix("file:"), exist_ok=True)
     return run
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start streaming queries inside this block with ``n`` state partitions.
+
+    A stateful stream keeps the shuffle partition count of its first start
+    for its whole life (it is stored in the checkpoint), so it is chosen
+    deliberately here rather than inherited from whatever the session holds.
+    Each query clones the session when it starts, so the setting is restored
+    right after without affecting running queries.  ``None`` keeps the
+    session's value.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)

@@ -27,8 +27,12 @@ def spread(df: DataFrame) -> DataFrame:
     repartition; a table that already splits into enough partitions (any
     large table) is returned unchanged, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access (Spark Connect) keep the scan as planned
+    if scanned >= cores:
         return df
     return df.repartition(cores)
 

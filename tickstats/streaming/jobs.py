@@ -24,6 +24,7 @@ from tickstats.operators.messages import (
 )
 from tickstats.operators.scores import select_windows
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
+from tickstats.session import state_partitions as scoped_partitions
 from tickstats.sources.sinks import (
     BatchSink,
     Collection,
@@ -31,6 +32,7 @@ from tickstats.sources.sinks import (
     fan_out,
     route_by_window,
     topic_sink,
+    write_messages,
 )
 from tickstats.sources.topics import Topic, read_messages
 from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_score
@@ -57,21 +59,21 @@ def start_moving_stats(
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
     console_rows: int | None = 20,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the statistics job: tick topic in, flat statistics messages out.
 
     The statistics topic and an optional console copy are fed from one
     checkpoint, each micro-batch computed once.  Without a console copy the
-    topic is written by Spark's exactly-once file sink.
+    topic is written by Spark's exactly-once file sink.  ``state_partitions``
+    fixes the window state's partition count on the first start.
     """
-    if not console_rows:
-        from tickstats.sources.sinks import write_messages
-
-        return write_messages(moving_stats_plan(spark, ticks, catalogue), stats, checkpoint, trigger)
-    sinks: dict[str, BatchSink] = {"topic": topic_sink(stats)}
-    if console_rows:
-        sinks["console"] = console_sink(console_rows)
-    return fan_out(moving_stats_plan(spark, ticks, catalogue), sinks, checkpoint, trigger)
+    plan = moving_stats_plan(spark, ticks, catalogue)
+    with scoped_partitions(spark, state_partitions):
+        if not console_rows:
+            return write_messages(plan, stats, checkpoint, trigger)
+        sinks: dict[str, BatchSink] = {"topic": topic_sink(stats), "console": console_sink(console_rows)}
+        return fan_out(plan, sinks, checkpoint, trigger)
 
 
 def published_stats_stream(spark: SparkSession, stats: Topic, lateness: str = LATENESS) -> DataFrame:
@@ -104,13 +106,15 @@ def start_zscores(
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
     console_rows: int | None = 20,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the z-score job: ticks and published statistics in, nested z-score messages out."""
     sinks: dict[str, BatchSink] = {"topic": topic_sink(zscores)}
     if console_rows:
         sinks["console"] = console_sink(console_rows)
     out = encode_zscores(zscore_plan(spark, ticks, stats, catalogue))
-    return fan_out(out, sinks, checkpoint, trigger)
+    with scoped_partitions(spark, state_partitions):
+        return fan_out(out, sinks, checkpoint, trigger)
 
 
 def zscore_documents(spark: SparkSession, zscores: Topic, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE) -> DataFrame:
