@@ -1,12 +1,20 @@
 """Stream-stream matching of ticks with window statistics, scoring and nesting.
 
-The tick side is placed once per label with the end of the window it needs
-(``floor(t/d)*d``); the statistics side carries its window end.  Besides the
-equality keys (symbol, label, window end) the join states an event-time
-range -- the tick is at or after the window end and less than the longest
-window after it -- so Spark can drop buffered ticks and statistics once the
-watermark passes that range.  Join state is therefore bounded by the longest
-window plus the allowed lateness, not by the length of the stream.
+Every window boundary lies on the grid of the greatest common divisor ``g``
+of the window lengths (30 s by default).  The tick side is keyed once by
+(symbol, ``g``-cell); each statistics row is fanned out to the cells its
+window serves as "previous window" -- the ``d/g`` cells of ``[end, end+d)``,
+at most 120 for an hour -- so a tick meets every label's statistics through
+one equality on (symbol, cell).  Compared with keying ticks by (symbol,
+label, window end), tick state is six times smaller and the largest state key
+is one symbol's 30-second cell instead of its whole hour, which matters
+because streaming state cannot be re-split at run time the way adaptive
+execution splits a skewed batch join.
+
+Besides the equality keys the join states an event-time range -- the tick is
+at or after the window end and within the longest window of it -- so Spark
+drops buffered ticks and statistics once the watermark passes that range.
+Join state is bounded by the longest window plus the allowed lateness.
 """
 
 from __future__ import annotations
@@ -18,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions.buckets import floor_micros
 from tickstats.functions.scoring import zscore
-from tickstats.operators.catalogue import as_specs, label_seconds, longest_seconds, spec_array
+from tickstats.operators.catalogue import as_specs, finest_grain_micros, label_seconds, longest_seconds
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 from tickstats.streaming.stats import LATENESS, with_lateness
 
@@ -36,12 +44,13 @@ def stream_match(
     ``stats`` holds ``symbol, window, avg_price, std_price``, the window end in
     ``timestamp`` and a watermarked event-time column ``stats_time`` (the
     window's last microsecond for computed statistics, or the end itself for
-    published ones).  ``ticks`` must not carry a watermark yet: the tick side's
-    lateness is declared here.
+    published ones).  Labels outside the catalogue never match.  ``ticks``
+    must not carry a watermark yet: the tick side's lateness is declared here.
     """
     if align not in ("previous", "exact"):
         raise ValueError(f"align must be 'previous' or 'exact', not {align!r}")
     specs = as_specs(catalogue)
+    g = finest_grain_micros(specs)
     horizon = f"INTERVAL {longest_seconds(specs)} SECONDS"
     t = with_lateness(
         ticks.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()), lateness
@@ -49,38 +58,39 @@ def stream_match(
         F.col("symbol").alias("t_symbol"),
         "price",
         F.col("timestamp").alias("t_time"),
-        F.inline(spec_array(specs)),
-    )
-    t = t.select(
-        "t_symbol",
-        "price",
-        "t_time",
-        F.col("window").alias("t_window"),
-        F.timestamp_micros(floor_micros("t_time", F.col("length_us"))).alias("t_needs"),
-        "length_us",
+        floor_micros("timestamp", g).alias("t_cell"),
     )
     if align == "exact":
-        t = t.where(F.col("t_needs") == F.col("t_time"))
-    s = stats.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()).select(
+        # Only ticks on the g-grid can sit on a window boundary.
+        t = t.where(F.unix_micros("t_time") == F.col("t_cell"))
+    length_us = label_seconds(F.col("window"), specs) * F.lit(1_000_000)
+    end_us = F.unix_micros("timestamp")
+    served = F.sequence(end_us, end_us + length_us - F.lit(g), F.lit(g))
+    s = stats.where(
+        F.col("symbol").isNotNull() & F.col("timestamp").isNotNull() & length_us.isNotNull()
+    ).select(
         F.col("symbol").alias("s_symbol"),
         F.col("window").alias("s_window"),
         F.col("timestamp").alias("s_end"),
         F.col(stats_time).alias("s_time"),
         "avg_price",
         "std_price",
+        F.explode(served).alias("s_cell"),
     )
     cond = (
         (F.col("t_symbol") == F.col("s_symbol"))
-        & (F.col("t_window") == F.col("s_window"))
-        & (F.col("t_needs") == F.col("s_end"))
+        & (F.col("t_cell") == F.col("s_cell"))
         & (F.col("t_time") >= F.col("s_time"))
         & (F.col("t_time") <= F.col("s_time") + F.expr(horizon))
     )
-    return t.join(s, cond, "inner").select(
+    matched = t.join(s, cond, "inner")
+    if align == "exact":
+        matched = matched.where(F.col("t_time") == F.col("s_end"))
+    return matched.select(
         F.col("t_time").alias("timestamp"),
         F.col("t_symbol").alias("symbol"),
         "price",
-        F.col("t_window").alias("window"),
+        F.col("s_window").alias("window"),
         "avg_price",
         "std_price",
     )
