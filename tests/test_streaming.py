@@ -149,3 +149,17 @@ def test_upsert_replaces_redelivered_documents(spark):
             upsert_documents(docs, target, ["msg_offset", "position"], batch_id=delivery)
         back = read_documents(spark, target, ["msg_offset", "position"])
         assert back.count() == 3
+
+
+def test_label_partitioned_routing(spark):
+    from tickstats.sources.sinks import read_routed
+
+    labels = ["30s", "1m", "5m", "15m", "30m", "1h"]
+    with tempfile.TemporaryDirectory() as tmp:
+        target = Collection(os.path.join(tmp, "z", "window={window}"))
+        route_batch(_flat(spark), target, labels, batch_id=3)
+        route_batch(_flat(spark), target, labels, batch_id=3)  # a retried batch
+        assert sorted(os.listdir(os.path.join(tmp, "z"))) == ["window=1m", "window=30s"]
+        back = read_routed(spark, target, labels, ["timestamp", "symbol", "window", "zscore_price"])
+        rows = sorted((r.dest, r.window, r.zscore_price) for r in back.collect())
+        assert rows == [("1m", "1m", 2.0), ("30s", "30s", 1.0)]

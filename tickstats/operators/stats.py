@@ -42,13 +42,18 @@ def window_stats(ticks: DataFrame, spec: WindowSpec) -> DataFrame:
     )
 
 
-def multi_window_stats(ticks: DataFrame, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE) -> DataFrame:
+def multi_window_stats(
+    ticks: DataFrame, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE, keep_end_us: bool = False
+) -> DataFrame:
     """Statistics for every label of the catalogue in one aggregate.
 
     Each tick is placed in one window per length by a generator inside the
     scan stage; a single partial + final aggregate keyed by (symbol, label,
     window end) then serves all lengths, instead of one shuffle per length
     and a union.  Rows of one label do not depend on the other labels.
+    ``keep_end_us`` keeps the window end in epoch microseconds as ``_end_us``,
+    the aggregate's own key, so a join on it reuses the aggregate's
+    partitioning instead of shuffling the statistics again.
     """
     specs = as_specs(catalogue)
     placed = ticks.where(F.col("timestamp").isNotNull()).select(
@@ -64,6 +69,7 @@ def multi_window_stats(ticks: DataFrame, catalogue: Iterable[WindowSpec] = DEFAU
             "window",
             "avg_price",
             fill_std("_std").alias("std_price"),
+            *(["_end_us"] if keep_end_us else []),
         )
     )
 

@@ -99,7 +99,7 @@ def archive_nested_stats_messages(spark: SparkSession, folder: str) -> DataFrame
 def _archive_matches(spark: SparkSession, folder: str, align: str) -> DataFrame:
     catalogue = read_catalogue(spark, folder)
     ticks = read_ticks(spark, folder)
-    return match_ticks(ticks, multi_window_stats(ticks, catalogue), catalogue, align)
+    return match_ticks(ticks, multi_window_stats(ticks, catalogue, keep_end_us=True), catalogue, align)
 
 
 def previous_window_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +125,7 @@ def archive_exact_scores(spark: SparkSession, folder: str) -> DataFrame:
 def archive_nested_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Archive scores nested per tick time and symbol."""
     catalogue = read_catalogue(spark, folder)
-    return nest_zscores(score_ticks(read_ticks(spark, folder), catalogue, "previous"), catalogue)
+    return nest_zscores(score_ticks(read_ticks(spark, folder), catalogue, "previous", keep_cell=True), catalogue)
 
 
 def archive_zscore_messages(spark: SparkSession, folder: str) -> DataFrame:

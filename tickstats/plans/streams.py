@@ -24,6 +24,7 @@ from tickstats.schemas import DEFAULT_CATALOGUE
 from tickstats.session import default_state_partitions, new_run_dir, state_partitions
 from tickstats.sources.sinks import (
     Collection,
+    read_routed,
     fan_out,
     folder_sink,
     route_batch,
@@ -400,27 +401,14 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_destinations(spark: SparkSession, template: str, labels, columns) -> DataFrame | None:
-    parts = []
-    for label in labels:
-        path = template.replace("{window}", label)
-        try:
-            df = spark.read.parquet(path)
-        except Exception:
-            continue  # no destination was created for this label
-        parts.append(df.select(F.lit(label).alias("dest"), *columns))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return read_routed(spark, Collection(template), labels, columns)
 
 
 def load_zscore_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The loader over the z-score topic: one destination per catalogue label present."""
     run = new_run_dir(spark, "loader")
     zscores, feed = _topic_feed(spark, folder, "zscore_messages", run)
-    template = f"{run}/collections/zscores_{{window}}"
+    template = f"{run}/collections/zscores/window={{window}}"
     target = Collection(template)
     labels = [w.label for w in DEFAULT_CATALOGUE]
     run_to_end(lambda: [jobs.start_loader(spark, zscores, target, f"{run}/checkpoints/loader")], [feed], None)
@@ -435,7 +423,7 @@ def load_restart_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """The loader restarted on its checkpoint, with one batch delivered twice, then idle-restarted."""
     run = new_run_dir(spark, "loader-restart")
     zscores, feed = _topic_feed(spark, folder, "zscore_messages", run)
-    template = f"{run}/collections/zscores_{{window}}"
+    template = f"{run}/collections/zscores/window={{window}}"
     target = Collection(template)
     labels = [w.label for w in DEFAULT_CATALOGUE]
     checkpoint = f"{run}/checkpoints/loader"

@@ -42,6 +42,15 @@ class Collection:
     def splits_by_label(self) -> bool:
         return LABEL_FIELD in self.name
 
+    @property
+    def label_partitioned(self) -> bool:
+        """A folder template ending in ``window={window}``: one partitioned write serves every label."""
+        return self.format != "mongodb" and self.name.rstrip("/").endswith("/window=" + LABEL_FIELD)
+
+    @property
+    def base(self) -> str:
+        return self.name.rstrip("/").rsplit("/", 1)[0]
+
 
 # ---------------------------------------------------------------- topics
 
@@ -172,6 +181,19 @@ def route_batch(batch: DataFrame, target: Collection, labels: Sequence[str], bat
     if not target.splits_by_label:
         _deliver(rows, target, batch_id)
         return [target.name]
+    if target.label_partitioned:
+        # One job writes every label present into base/window=<label>/; absent
+        # labels get no folder.  Retrying a batch id replaces its files.
+        keys = ["window"] + ([] if batch_id is None else ["batch_id"])
+        out = rows if batch_id is None else rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (
+            out.write.mode("append" if batch_id is None else "overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*keys)
+            .format(target.format)
+            .save(target.base)
+        )
+        return list(labels)
     rows = rows.persist()
     try:
         # At most one row per catalogue label comes back to the driver.
@@ -183,6 +205,34 @@ def route_batch(batch: DataFrame, target: Collection, labels: Sequence[str], bat
         rows.unpersist()
 
 
+def read_routed(spark, target: Collection, labels: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
+    """Every destination of a routed delivery read back, with ``dest`` = its label.
+
+    Returns None when no destination exists.
+    """
+    if target.label_partitioned:
+        try:
+            docs = spark.read.format(target.format).load(target.base)
+        except Exception:
+            return None  # nothing was delivered yet
+        return docs.where(F.col("window").isin(list(labels))).select(
+            F.col("window").cast("string").alias("dest"), *[F.col(c) for c in columns]
+        )
+    parts = []
+    for label in labels:
+        try:
+            df = spark.read.format(target.format).load(target.for_label(label).name)
+        except Exception:
+            continue  # no destination was created for this label
+        parts.append(df.select(F.lit(label).alias("dest"), *columns))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _deliver(rows: DataFrame, target: Collection, batch_id: int | None) -> None:
     if target.format == "mongodb" or batch_id is None:
         write_documents(rows, target)
