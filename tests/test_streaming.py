@@ -163,3 +163,17 @@ def test_label_partitioned_routing(spark):
         back = read_routed(spark, target, labels, ["timestamp", "symbol", "window", "zscore_price"])
         rows = sorted((r.dest, r.window, r.zscore_price) for r in back.collect())
         assert rows == [("1m", "1m", 2.0), ("30s", "30s", 1.0)]
+
+
+def test_batch_operators_accept_streams(spark):
+    from tickstats.operators.scores import score_ticks as score_any
+
+    ticks = [(s, p, at(t).replace(tzinfo=None)) for s, p, t in SMALL_TICKS]
+    batches = [ticks, [(REPLAY_END, None, at(7300).replace(tzinfo=None))]]
+    with tempfile.TemporaryDirectory() as tmp:
+        out, _ = _run(spark, batches, lambda s: score_any(s()), tmp)
+        streamed = sorted((r.symbol, r.timestamp, r.window, round(r.zscore_price, 6)) for r in out.collect())
+    batch = sorted(
+        (r.symbol, r.timestamp, r.window, round(r.zscore_price, 6)) for r in score_ticks(tick_df(spark)).collect()
+    )
+    assert streamed == batch

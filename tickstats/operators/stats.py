@@ -53,8 +53,13 @@ def multi_window_stats(
     and a union.  Rows of one label do not depend on the other labels.
     ``keep_end_us`` keeps the window end in epoch microseconds as ``_end_us``,
     the aggregate's own key, so a join on it reuses the aggregate's
-    partitioning instead of shuffling the statistics again.
+    partitioning instead of shuffling the statistics again.  Given a stream,
+    the stateful form (:func:`stream_window_stats`) is returned instead.
     """
+    if ticks.isStreaming:
+        from tickstats.streaming.stats import stream_window_stats
+
+        return stream_window_stats(ticks, catalogue)
     specs = as_specs(catalogue)
     placed = ticks.where(F.col("timestamp").isNotNull()).select(
         "symbol", "price", "timestamp", F.inline(spec_array(specs))

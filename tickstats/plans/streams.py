@@ -36,7 +36,7 @@ from tickstats.sources.tables import read_catalogue, read_table, spread
 MESSAGE_COLUMNS = ("msg_offset", "broker_time", "value")
 from tickstats.sources.topics import Topic, read_messages, read_topic_table
 from tickstats.streaming import jobs
-from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_score
+from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_score, stream_score_ticks
 from tickstats.streaming.replay import (
     REPLAY_END,
     REPLAY_END_TIME,
@@ -170,9 +170,7 @@ def score_ticks_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run}/out/scores"
 
     def start():
-        ticks = jobs.tick_stream(spark, ticks_topic)
-        stats = stream_window_stats(ticks, catalogue, keep_event_time=True)
-        scores = stream_score(stream_match(jobs.tick_stream(spark, ticks_topic), stats, catalogue))
+        scores = stream_score_ticks(jobs.tick_stream(spark, ticks_topic), catalogue)
         return [_file_sink(scores, out, f"{run}/checkpoints/scores")]
 
     run_to_end(start, [feed], [tick_marker(spark)])

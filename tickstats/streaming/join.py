@@ -103,6 +103,24 @@ def stream_score(matched: DataFrame) -> DataFrame:
     )
 
 
+def stream_score_ticks(
+    ticks: DataFrame,
+    catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
+    align: str = "previous",
+    lateness: str = LATENESS,
+) -> DataFrame:
+    """Score a tick stream in one query: statistics, matching and scores chained.
+
+    ``ticks`` (typed, without a watermark) feeds both the window statistics
+    and the tick side of the join; scores appear as the windows they need
+    close.  Output columns as :func:`score_matches`.
+    """
+    from tickstats.streaming.stats import stream_window_stats
+
+    stats = stream_window_stats(ticks, catalogue, lateness, keep_event_time=True)
+    return stream_score(stream_match(ticks, stats, catalogue, align, lateness))
+
+
 def stream_nest_zscores(flat: DataFrame, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE) -> DataFrame:
     """Nest streamed scores per tick time and symbol, each record emitted once.
 

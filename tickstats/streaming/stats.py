@@ -60,10 +60,26 @@ def stream_window_stats(
     stats = placed.groupBy("span", "symbol", "window").agg(
         F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("_std"), F.count(F.lit(1)).alias("ticks")
     )
+    return label_stats(stats, keep_event_time=keep_event_time, with_count=with_count)
+
+
+def label_stats(
+    aggregated: DataFrame,
+    label: str | None = None,
+    keep_event_time: bool = False,
+    with_count: bool = False,
+) -> DataFrame:
+    """Report aggregated windows as flat statistics rows.
+
+    ``aggregated`` holds a ``span`` window struct, ``symbol``, ``avg_price``
+    and the raw sample deviation ``_std``, plus a ``window`` label column
+    unless ``label`` names it.  The row's ``timestamp`` is the window *end*
+    and a missing deviation (fewer than two prices) becomes 0.0.
+    """
     cols = [
         F.col("span.end").alias("timestamp"),
         "symbol",
-        "window",
+        (F.lit(label) if label is not None else F.col("window")).alias("window"),
         "avg_price",
         fill_std("_std").alias("std_price"),
     ]
@@ -71,7 +87,7 @@ def stream_window_stats(
         cols.append(F.window_time("span").alias("event_time"))
     if with_count:
         cols.append("ticks")
-    return stats.select(*cols)
+    return aggregated.select(*cols)
 
 
 def stream_nest_stats(stats: DataFrame, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE) -> DataFrame:
