@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickstats.operators import messages as M
 from tickstats.operators.matching import match_ticks, score_matches

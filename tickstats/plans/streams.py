@@ -39,7 +39,6 @@ from tickstats.streaming import jobs
 from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_score, stream_score_ticks
 from tickstats.streaming.replay import (
     REPLAY_END,
-    REPLAY_END_TIME,
     TopicFeed,
     drive,
     run_to_end,
