@@ -177,3 +177,25 @@ def test_batch_operators_accept_streams(spark):
         (r.symbol, r.timestamp, r.window, round(r.zscore_price, 6)) for r in score_ticks(tick_df(spark)).collect()
     )
     assert streamed == batch
+
+
+def test_window_state_is_released_after_windows_close(spark):
+    ticks = [(s, p, at(t).replace(tzinfo=None)) for s, p, t in SMALL_TICKS]
+    marker = [(REPLAY_END, None, at(7300).replace(tzinfo=None))]
+    with tempfile.TemporaryDirectory() as tmp:
+        src, out, chk = (os.path.join(tmp, d) for d in ("src", "out", "chk"))
+        spark.createDataFrame([], SCHEMA).write.parquet(src)
+        stats = stream_window_stats(spark.readStream.schema(SCHEMA).parquet(src))
+        q = stats.writeStream.format("parquet").option("path", out).option("checkpointLocation", chk).start()
+        try:
+            spark.createDataFrame(ticks, SCHEMA).write.mode("append").parquet(src)
+            q.processAllAvailable()
+            held = q.lastProgress["stateOperators"][0]["numRowsTotal"]
+            spark.createDataFrame(marker, SCHEMA).write.mode("append").parquet(src)
+            q.processAllAvailable()
+            after = q.lastProgress["stateOperators"][0]["numRowsTotal"]
+        finally:
+            q.stop()
+    assert held >= 10
+    # Only the marker's own six windows (one per label) remain open.
+    assert after == 6
