@@ -14,9 +14,7 @@ from tickstats.operators.stats import (
     window_stats,
 )
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
-from tickstats.sources.tables import read_catalogue, read_table, read_ticks
-
-MESSAGE_COLUMNS = ("msg_offset", "broker_time", "value")
+from tickstats.sources.tables import MESSAGE_COLUMNS, read_catalogue, read_table, read_ticks
 
 # ------------------------------------------------------------ quotes → ticks
 

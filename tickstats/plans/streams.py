@@ -31,9 +31,7 @@ from tickstats.sources.sinks import (
     topic_sink,
     write_messages,
 )
-from tickstats.sources.tables import read_catalogue, read_table, spread
-
-MESSAGE_COLUMNS = ("msg_offset", "broker_time", "value")
+from tickstats.sources.tables import MESSAGE_COLUMNS, read_catalogue, read_table, spread
 from tickstats.sources.topics import Topic, read_messages, read_topic_table
 from tickstats.streaming import jobs
 from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_score, stream_score_ticks
@@ -397,10 +395,6 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ loader
 
 
-def _read_destinations(spark: SparkSession, template: str, labels, columns) -> DataFrame | None:
-    return read_routed(spark, Collection(template), labels, columns)
-
-
 def load_zscore_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The loader over the z-score topic: one destination per catalogue label present."""
     run = new_run_dir(spark, "loader")
@@ -410,7 +404,7 @@ def load_zscore_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = [w.label for w in DEFAULT_CATALOGUE]
     run_to_end(lambda: [jobs.start_loader(spark, zscores, target, f"{run}/checkpoints/loader")], [feed], None)
     cols = ["timestamp", "symbol", "window", "zscore_price"]
-    docs = _read_destinations(spark, template, labels, cols)
+    docs = read_routed(spark, target, labels, cols)
     if docs is None:
         return spark.createDataFrame([], "timestamp timestamp, symbol string, window string, zscore_price double")
     return docs.select(*cols)
@@ -454,5 +448,5 @@ def load_restart_idempotent(spark: SparkSession, folder: str) -> DataFrame:
         q.processAllAvailable()
     finally:
         q.stop()
-    docs = _read_destinations(spark, template, labels, cols)
+    docs = read_routed(spark, target, labels, cols)
     return docs.select(*cols)

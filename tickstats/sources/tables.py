@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tickstats.schemas import WindowSpec
 
+# Columns of a message table: a topic export as a Kafka source yields it.
+MESSAGE_COLUMNS = ("msg_offset", "broker_time", "value")
+
 # The window catalogue is configuration, not data: refuse anything that does
 # not look like one rather than pull an unbounded table to the driver.
 MAX_CATALOGUE_ROWS = 64

@@ -43,8 +43,10 @@ def read_messages(
 ) -> DataFrame:
     """A topic as a stream of ``msg_offset, broker_time, value``.
 
-    ``starting`` is the caller's choice of first position (``earliest`` or
-    ``latest`` for Kafka).  ``fail_on_data_loss=False`` lets a job skip
+    ``starting`` is the caller's choice of first position: ``earliest`` or
+    ``latest`` (or a JSON offset map) for Kafka; folder topics always start
+    at their earliest file.  A restarted query ignores it and resumes from
+    its checkpoint.  ``fail_on_data_loss=False`` lets a job skip
     offsets the broker has already deleted instead of stopping.
     """
     if topic.is_kafka:
@@ -62,11 +64,12 @@ def read_messages(
             F.col("timestamp").alias("broker_time"),
             F.col("value"),
         )
+    if starting != "earliest":
+        # A folder has no offsets to skip to: a new stream reads every file present.
+        raise ValueError("a folder topic is always read from its earliest file; use starting='earliest'")
     reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    if starting == "latest":
-        reader = reader.option("latestFirst", "true")
     return reader.parquet(topic.path)
 
 
