@@ -152,7 +152,7 @@ def regrouped_published_stats(spark: SparkSession, folder: str) -> DataFrame:
 def scores_from_published_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Archived ticks scored against published statistics instead of recomputed ones.
 
-    Published statistics use the fixed project catalogue; labels outside it
+    Published statistics use the default window catalogue; labels outside it
     never match.
     """
     entries = M.stats_entries(read_table(spark, folder, "stats_messages", MESSAGE_COLUMNS), keep=())
