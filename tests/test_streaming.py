@@ -199,3 +199,24 @@ def test_window_state_is_released_after_windows_close(spark):
     assert held >= 10
     # Only the marker's own six windows (one per label) remain open.
     assert after == 6
+
+
+def test_catalogue_without_a_coarse_grid_matches_by_label(spark):
+    from tickstats.schemas import WindowSpec
+
+    catalogue = (WindowSpec("7s", 7), WindowSpec("1h", 3600))
+    ticks = [(s, p, at(t).replace(tzinfo=None)) for s, p, t in SMALL_TICKS]
+    batches = [ticks, [(REPLAY_END, None, at(7300).replace(tzinfo=None))]]
+
+    def scores(s):
+        stats = stream_window_stats(s(), catalogue, keep_event_time=True)
+        return stream_score(stream_match(s(), stats, catalogue))
+
+    with tempfile.TemporaryDirectory() as tmp:
+        out, _ = _run(spark, batches, scores, tmp)
+        streamed = sorted((r.symbol, r.timestamp, r.window, round(r.zscore_price, 6)) for r in out.collect())
+    batch = sorted(
+        (r.symbol, r.timestamp, r.window, round(r.zscore_price, 6))
+        for r in score_ticks(tick_df(spark), catalogue).collect()
+    )
+    assert streamed == batch and len(batch) > 0
