@@ -39,3 +39,16 @@ def test_statistics_job_equals_backfill_outside_late_windows(spark, data_dir):
     # Windows touched by late ticks may differ; every other window is identical.
     assert sum((streamed - backfill).values()) <= 0.02 * sum(backfill.values())
     assert sum((backfill & streamed).values()) >= 0.97 * sum(backfill.values())
+
+
+def test_raw_messages_pass_through_a_replayed_stream_unchanged(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_dir, "odd")
+    rows = pq.read_table(os.path.join(folder, "tick_messages.parquet")).to_pylist()
+    want = Counter((r["msg_offset"], r["value"]) for r in rows)
+    got = Counter((r.msg_offset, bytes(r.value) if r.value is not None else None)
+                  for r in streams.message_source(spark, folder).collect())
+    assert got == want
+    copied = Counter(bytes(r.value) if r.value is not None else None for r in streams.message_sink(spark, folder).collect())
+    assert copied == Counter(r["value"] for r in rows)
