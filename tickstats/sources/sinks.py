@@ -315,10 +315,17 @@ def topic_sink(topic: Topic) -> BatchSink:
 
 
 def console_sink(rows: int = 20) -> BatchSink:
-    """A batch sink printing the first rows of each micro-batch untruncated."""
+    """A batch sink printing the first rows of each micro-batch untruncated.
+
+    Binary payload columns are shown as their UTF-8 text.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        shown = [
+            F.col(f.name).cast("string").alias(f.name) if f.dataType.typeName() == "binary" else F.col(f.name)
+            for f in batch.schema.fields
+        ]
         print(f"-------- batch {batch_id} --------")
-        batch.show(rows, truncate=False)
+        batch.select(*shown).show(rows, truncate=False)
 
     return write
