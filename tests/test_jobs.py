@@ -4,6 +4,8 @@ import math
 import os
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tickstats.operators import messages as M
@@ -52,3 +54,24 @@ def test_raw_messages_pass_through_a_replayed_stream_unchanged(spark, data_dir):
     assert got == want
     copied = Counter(bytes(r.value) if r.value is not None else None for r in streams.message_sink(spark, folder).collect())
     assert copied == Counter(r["value"] for r in rows)
+
+
+
+@pytest.mark.parametrize(
+    "plan,sql_name",
+    [
+        ("message_source", "raw_tick_messages"),
+        ("message_sink", "tick_payloads"),
+        ("load_restart_idempotent", "offset_zscores"),
+        ("load_zscore_documents", "catalogue_zscores"),
+    ],
+)
+def test_streamed_deliveries_match_reference_sql(spark, data_dir, plan, sql_name):
+    from tests import oracle
+    from tickstats.plans import batch
+
+    folder = os.path.join(data_dir, "sf0.001")
+    df = getattr(streams, plan)(spark, folder)
+    with open(os.path.join(os.path.dirname(batch.__file__), "sql", f"{sql_name}.sql")) as f:
+        expected = oracle.rows_of(oracle.duckdb_rows(folder, f.read()), df.columns)
+    assert oracle.diff(expected, oracle.spark_rows(df, df.columns)) == []
