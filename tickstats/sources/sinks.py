@@ -175,7 +175,9 @@ def route_batch(batch: DataFrame, target: Collection, labels: Sequence[str], bat
     With a ``{window}`` template each label present gets its own
     destination and absent labels get none.  Folder destinations are
     partitioned by batch id and overwritten per batch, so a retried batch
-    replaces its rows.  Returns the labels written.
+    replaces its rows; MongoDB collections are upserted on
+    (``msg_offset``, ``position``) when the rows carry them.  Returns the
+    labels written.
     """
     rows = batch.where(F.col("window").isin(list(labels)))
     if not target.splits_by_label:
@@ -233,8 +235,19 @@ def read_routed(spark, target: Collection, labels: Sequence[str], columns: Seque
     return out
 
 
+# Columns that identify a z-score document for upserts, when the rows carry them.
+DOCUMENT_KEY = ("msg_offset", "position")
+
+
 def _deliver(rows: DataFrame, target: Collection, batch_id: int | None) -> None:
-    if target.format == "mongodb" or batch_id is None:
+    if target.format == "mongodb":
+        if all(k in rows.columns for k in DOCUMENT_KEY):
+            # Replaces on a deterministic id, so a retried batch cannot duplicate documents.
+            upsert_documents(rows, target, DOCUMENT_KEY, batch_id)
+        else:
+            write_documents(rows, target)
+        return
+    if batch_id is None:
         write_documents(rows, target)
         return
     (

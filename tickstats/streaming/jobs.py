@@ -135,7 +135,13 @@ def start_loader(
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the loader: one destination per window label present in each batch."""
+    """Start the loader: one destination per window label present in each batch.
+
+    Documents keep the offset of their message and their position in its
+    list, which identify them for idempotent delivery.
+    """
     specs = as_specs(catalogue)
-    docs = zscore_documents(spark, zscores, specs).select("timestamp", "symbol", "window", "zscore_price")
+    docs = zscore_documents(spark, zscores, specs).select(
+        "msg_offset", "position", "timestamp", "symbol", "window", "zscore_price"
+    )
     return route_by_window(docs, target, [w.label for w in specs], checkpoint, trigger)
