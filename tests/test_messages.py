@@ -128,3 +128,13 @@ def test_encoders_round_trip(spark):
     scores = nest_zscores(score_ticks(ticks))
     zb = M.decode_zscores(M.encode_zscores(scores).select("value"), keep=())
     assert sorted(map(tuple, zb.collect())) == sorted(map(tuple, scores.collect()))
+
+
+def test_restamped_payloads_are_admitted_again(spark):
+    admitted = M.admit_quotes(_quotes(spark, BODIES))
+    out = M.restamp_quotes(admitted).select(
+        "response_id", F.col("value").cast("string").alias("body"), F.lit(None).cast("timestamp").alias("received_at")
+    )
+    again = M.admit_quotes(out)
+    assert again.count() == out.count() == admitted.count()
+    assert {r.response_id for r in again.collect()} <= set(range(len(BODIES)))
