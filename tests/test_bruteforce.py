@@ -128,3 +128,14 @@ def test_zscore_messages_flattened(spark, folder):
         for r in batch.catalogue_zscores(spark, folder).select(_spark_us("timestamp"), "symbol", "window", "zscore_price").collect()
     )
     assert got == want
+
+
+def test_selection_is_idempotent_and_routing_labels_match(spark, folder):
+    from tickstats.operators.scores import select_windows
+    from tickstats.plans import delivery
+
+    once = batch.catalogue_zscores(spark, folder)
+    assert Counter(map(tuple, select_windows(once).collect())) == Counter(map(tuple, once.collect()))
+    routed = delivery.route_zscores_by_window(spark, folder)
+    assert routed.where(~F.col("dest").eqNullSafe(F.col("window"))).count() == 0
+    assert routed.count() == once.count()

@@ -75,3 +75,14 @@ def test_streamed_deliveries_match_reference_sql(spark, data_dir, plan, sql_name
     with open(os.path.join(os.path.dirname(batch.__file__), "sql", f"{sql_name}.sql")) as f:
         expected = oracle.rows_of(oracle.duckdb_rows(folder, f.read()), df.columns)
     assert oracle.diff(expected, oracle.spark_rows(df, df.columns)) == []
+
+
+def test_fan_out_sinks_hold_the_same_rows_and_ingest_keeps_every_message(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    delivered = streams.fan_out_ticks(spark, folder)
+    cols = ["msg_offset", "symbol", "price", "timestamp"]
+    by_sink = {s: _bag(delivered.where(F.col("sink") == s), cols) for s in ("folder", "topic")}
+    assert by_sink["folder"] == by_sink["topic"]
+    n = read_table(spark, folder, "tick_messages").count()
+    assert sum(by_sink["folder"].values()) == n
+    assert streams.ingest_tick_messages(spark, folder).count() == n
