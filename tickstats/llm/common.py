@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,14 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def row_key(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+def row_key(df: DataFrame) -> Column:
     """A 64-bit key of a row's content, never null; only repeated rows share it."""
-    return F.xxhash64(*[F.col(f"`{c}`") for c in (columns or df.columns)])
+    columns = []
+    for f in df.schema.fields:
+        column = F.col(f"`{f.name}`")
+        hashed = F.to_json(F.struct(column)) if "map<" in f.dataType.simpleString() else column
+        columns += [hashed, column.isNull()]  # a hash passes over nulls
+    return F.xxhash64(*columns)
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -138,7 +138,7 @@ def _host_priors(read: DataFrame, languages: int) -> DataFrame:
     hosts = read.groupBy("host", "suffix").agg(F.array(*votes).alias("votes"))
     summed = F.array(*[F.sum(F.col("votes")[i]) for i in range(languages)])
     suffixes = hosts.groupBy("suffix").agg(summed.alias("suffix_votes"))
-    everything = suffixes.agg(F.array(*[F.sum(F.col("suffix_votes")[i]) for i in range(languages)])).first()[0] or [0] * languages
+    everything = [n or 0 for n in suffixes.agg(*[F.sum(F.col("suffix_votes")[i]) for i in range(languages)]).first()]
     overall = F.array(*[F.lit((n + 1.0) / (sum(everything) + languages)) for n in everything])
 
     def smoothed(votes: str, parent: Column) -> Column:

@@ -46,8 +46,10 @@ ENCODINGS = (
     _UPPER + _UPPER.lower() + _DIGITS + "+/",
     _UPPER + _UPPER.lower() + _DIGITS + "-_",
 )
-# Squared relative deviation of symbol frequencies from uniform in ordinary strings: letters of European languages have about 0.7.
-ORDINARY_UNEVENNESS = 0.7
+# The chance that two symbols of an ordinary string are equal: about that of letters in European languages.
+ORDINARY_COINCIDENCE = 0.065
+# Of small alphabets' ordinary strings, such as numbers: the squared relative deviation of frequencies from uniform, at least.
+LEAST_UNEVENNESS = 0.7
 # Normal deviates beyond which the order of symbols isn't random.
 MOST_DEVIATION = 3.3
 # p-values are counted in steps of a factor 10 ** (1 / STEPS).
@@ -85,7 +87,7 @@ def uniformity(text: str) -> float | None:
         return None
     # Chi-squared against a uniform alphabet; an ordinary string has a noncentral one.
     chi = k / n * sum(values.count(v) ** 2 for v in set(values)) - n
-    extra = n * ORDINARY_UNEVENNESS
+    extra = n * max(k * ORDINARY_COINCIDENCE - 1, LEAST_UNEVENNESS)
     deviate = (chi - (k - 1) - extra) / math.sqrt(2 * (k - 1 + 2 * extra))
     return 0.5 * math.erfc(-deviate / math.sqrt(2))
 

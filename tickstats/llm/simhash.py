@@ -81,20 +81,20 @@ def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.list_value_length(batch.column(0)).to_numpy()
-            flat = batch.column(0).flatten().to_numpy()
+            flat = batch.column(0).flatten().to_numpy().view(np.uint64)  # bits of negative numbers aren't counted
             starts = np.cumsum(sizes) - sizes
             first = starts[sizes == 2]  # most lists; checked together
             pairs = np.stack([np.maximum(flat[first], flat[first + 1]), np.minimum(flat[first], flat[first + 1])], axis=1)
             found = [pairs[np.bitwise_count(pairs[:, 0] ^ pairs[:, 1]) <= distance]]
             found += [spanning_links(flat[i : i + n], distance) for i, n in zip(starts, sizes) if n > 2]
-            links = np.concatenate(found)
+            links = np.concatenate(found).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
     return lists.mapInArrow(run, "a long, b long")
 
 
 def spanning_links(members: np.ndarray, distance: int) -> np.ndarray:
-    """Pairs (member, smaller member) that connect what links of at most ``distance`` bits connect."""
+    """Pairs of unsigned ``members`` that connect what links of at most ``distance`` bits connect."""
     members = np.sort(members)
     root = np.arange(len(members))
     blocks = [slice(i, i + 1024) for i in range(0, len(members), 1024)]
