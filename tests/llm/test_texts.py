@@ -158,12 +158,12 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text(st.sampled_from(" \n\t\x1c\x85 'sab1,.é中<|"), max_size=40), max_size=5))
+@given(st.lists(st.text(st.sampled_from(" \n\t\x1c\x85 'sab1,.é中β²_́<|"), max_size=40), max_size=5))
 def test_chunks_encode_like_whole_texts(texts):
     encoder = _encoder()
     assert encoder.by_chunk
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert encoder.encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in whole]
+    assert [encoder.encode(t) for t in texts] == [np.array(e.ids, "<u4").tobytes() for e in whole]
 
 
 def _encoder(made=[]):

@@ -4,19 +4,23 @@ A store is a Parquet folder.  Each row holds a run of whole documents: their
 ids and lengths, and a payload with all their token ids.  A payload is
 
     u32 number of ids, u32 for each block: where it starts in the payload
-    block: u32 minimum, u8 width, u8 number of exceptions, packed bits, exceptions
+    block: u32 minimum, u16 width, u16 number of exceptions, packed bits, exceptions
 
-all little-endian.  A block has 128 ids (the last one may have fewer, filled up
+all little-endian.  A block has 1024 ids (the last one may have fewer, filled up
 with its minimum).  The ids less the minimum are packed in ``width`` bits each,
 which holds 90% of them at least; the others keep their low bits there and are
-listed whole as exceptions (u8 position, u32 id less minimum).
+listed whole as exceptions (u16 positions, then u32 ids less minimum).
 """
 
 from __future__ import annotations
 
 import json
 import re
+import struct
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +29,12 @@ from pyspark.sql import functions as F
 
 from tickstats.llm.common import portions
 
-BLOCK = 128
+BLOCK = 1024
 WIDTH_PERCENTILE = 0.9
 # Ids in a row of the store, about; a longer document has a row of its own.
 ROW_IDS = 1 << 18
-# Chunks of text whose ids a worker remembers, at most; then it starts afresh.
-MOST_CACHED = 1 << 20
+# Chunks of text whose ids a worker remembers, at most.
+MOST_CACHED = 1 << 19
 
 # ---------------------------------------------------------------- blocks
 
@@ -38,28 +42,26 @@ MOST_CACHED = 1 << 20
 def pack(ids: np.ndarray) -> bytes:
     """The payload that holds ``ids`` (unsigned 32-bit)."""
     n = len(ids)
-    if not n:
-        return np.zeros(1, "<u4").tobytes()
     count = -(-n // BLOCK)
     values = np.empty(count * BLOCK, np.uint32)
     values[:n] = ids
-    values[n:] = ids[(count - 1) * BLOCK :].min()
+    if count:
+        values[n:] = ids[(count - 1) * BLOCK :].min()
     values = values.reshape(count, BLOCK)
-    least = values.min(axis=1)
+    least = values.min(axis=1) if count else values[:, 0]
     values = values - least[:, None]
-    rank = int(np.ceil(WIDTH_PERCENTILE * BLOCK)) - 1
+    rank = int(WIDTH_PERCENTILE * BLOCK)
     widths = np.ceil(np.log2(np.partition(values, rank, axis=1)[:, rank] + 1.0)).astype(np.uint8)
     blocks: list[bytes] = [b""] * count
-    for width in np.unique(widths):
+    for width in np.unique(widths).tolist():
         rows = np.flatnonzero(widths == width)
-        bits = np.unpackbits(values[rows].astype(">u4").view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2)
-        packed = np.packbits(bits[:, :, 32 - width :].reshape(len(rows), -1), axis=1)
-        wide = (values[rows].astype(np.uint64) >> np.uint64(width)) > 0
+        packed = pack_bits(values[rows], width)
+        wide = values[rows] > (1 << width) - 1
         for row, body, over in zip(rows.tolist(), packed, wide):
             at = np.flatnonzero(over)
-            head = least[row].astype("<u4").tobytes() + bytes((int(width), len(at)))
-            blocks[row] = b"".join((head, body.tobytes(), at.astype(np.uint8).tobytes(), values[row, at].astype("<u4").tobytes()))
-    starts = 4 + 4 * count + np.concatenate(([0], np.cumsum([len(b) for b in blocks])[:-1]))
+            head = struct.pack("<IHH", least[row], width, len(at))
+            blocks[row] = b"".join((head, body.tobytes(), at.astype("<u2").tobytes(), values[row, at].astype("<u4").tobytes()))
+    starts = 4 + 4 * count + np.cumsum([0, *map(len, blocks)])[:-1]
     return np.array([n], "<u4").tobytes() + starts.astype("<u4").tobytes() + b"".join(blocks)
 
 
@@ -70,34 +72,58 @@ def unpack(payload: bytes, start: int = 0, stop: int | None = None) -> np.ndarra
     if start >= stop:
         return np.empty(0, np.uint32)
     first, last = start // BLOCK, (stop - 1) // BLOCK + 1
-    starts = np.frombuffer(payload, "<u4", last - first, 4 + 4 * first).astype(np.int64)
-    data = np.frombuffer(payload, np.uint8)
-    widths, exceptions = data[starts + 4], data[starts + 5]
+    starts = np.frombuffer(payload, "<u4", last - first, 4 + 4 * first).tolist()
+    heads = [struct.unpack_from("<IHH", payload, at) for at in starts]
+    least, widths, exceptions = (np.array(x, np.uint32) for x in zip(*heads))
     out = np.empty((last - first, BLOCK), np.uint32)
-    for width in np.unique(widths):
+    for width in np.unique(widths).tolist():
         rows = np.flatnonzero(widths == width)
-        size = BLOCK // 8 * int(width)
-        packed = data[starts[rows, None] + 6 + np.arange(size)]
-        bits = np.zeros((len(rows), BLOCK, 32), np.uint8)
-        bits[:, :, 32 - width :] = np.unpackbits(packed, axis=1).reshape(len(rows), BLOCK, width)
-        out[rows] = np.packbits(bits, axis=2).reshape(len(rows), -1).view(">u4")
+        size = BLOCK // 8 * width
+        out[rows] = unpack_bits(b"".join([payload[starts[r] + 8 : starts[r] + 8 + size] for r in rows]), len(rows), width)
     for row in np.flatnonzero(exceptions).tolist():
-        k, at = int(exceptions[row]), int(starts[row]) + 6 + BLOCK // 8 * int(widths[row])
-        out[row, data[at : at + k]] = np.frombuffer(payload, "<u4", k, at + k)
-    out += data[starts[:, None] + np.arange(4)].copy().view("<u4")
+        k, at = int(exceptions[row]), starts[row] + 8 + BLOCK // 8 * int(widths[row])
+        out[row, np.frombuffer(payload, "<u2", k, at)] = np.frombuffer(payload, "<u4", k, at + 2 * k)
+    out += least[:, None]
     return out.reshape(-1)[start - first * BLOCK : stop - first * BLOCK]
 
 
+def pack_bits(values: np.ndarray, width: int) -> np.ndarray:
+    """The low ``width`` bits of each value, one row of 64-bit words for each row: 64 values fill ``width`` words."""
+    columns = np.ascontiguousarray(values.reshape(-1, 64).T).astype(np.uint64) & np.uint64((1 << width) - 1)
+    words = np.zeros((width, columns.shape[1]), "<u8")
+    for i in range(64 if width else 0):
+        word, shift = divmod(i * width, 64)
+        words[word] |= columns[i] << np.uint64(shift)
+        if shift + width > 64:
+            words[word + 1] |= columns[i] >> np.uint64(64 - shift)
+    return np.ascontiguousarray(words.T).reshape(len(values), -1)
+
+
+def unpack_bits(packed: bytes, rows: int, width: int) -> np.ndarray:
+    """What :func:`pack_bits` packed."""
+    if not width:
+        return np.zeros((rows, BLOCK), np.uint32)
+    words = np.ascontiguousarray(np.frombuffer(packed, "<u8").reshape(-1, width).T)
+    columns = np.empty((64, words.shape[1]), np.uint64)
+    for i in range(64):
+        word, shift = divmod(i * width, 64)
+        columns[i] = words[word] >> np.uint64(shift)
+        if shift + width > 64:
+            columns[i] |= words[word + 1] << np.uint64(64 - shift)
+    return (columns & np.uint64((1 << width) - 1)).astype(np.uint32).T.reshape(rows, BLOCK)
+
+
 # ---------------------------------------------------------------- tokenizer
 
-# White space as byte-level tokenizers see it, and runs that they never join:
-# a word with the space before it, or white space up to the next word's space.
-_SPACE, _OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_CHUNKS = re.compile(rf" ?{_OTHER}+|{_SPACE}+(?!{_OTHER})|{_SPACE}+")
+# Runs that byte-level tokenizers never join: letters with the space before them, what
+# follows them up to the next white space, or white space up to the next word's space.
+_CHUNKS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?!\w)| ?\S+|\s+(?!\S)|\s+")
+# White space for Python alone.
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
 
-class Encoder:
-    """Encodes texts with a tokenizer file, each distinct chunk of text once.
+class Encoder(dict):
+    """Encodes texts with a tokenizer file, remembering the ids of chunks.
 
     A byte-level tokenizer with its usual split pattern never joins words
     across white space, so the ids of a text are those of its chunks in a row.
@@ -108,7 +134,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.cache: dict[str, bytes] = {}
         made = json.loads(self.tokenizer.to_str())
         split = made.get("pre_tokenizer") or {}
         self.by_chunk = (
@@ -119,21 +144,27 @@ class Encoder:
             and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in made["added_tokens"])
         )
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if not self.by_chunk:
-            return self._encode(texts)
-        chunks = [_CHUNKS.findall(t) for t in texts]
-        missing = list(set().union(*chunks) - self.cache.keys())
-        if len(self.cache) + len(missing) > MOST_CACHED:
-            self.cache.clear()
-            missing = list(set().union(*chunks))
-        self.cache.update(zip(missing, self._encode(missing)))
-        return [b"".join(map(self.cache.__getitem__, c)) for c in chunks]
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= MOST_CACHED:  # the half that came first makes room
+            for old in list(islice(self, MOST_CACHED // 2)):
+                del self[old]
+        ids = self[chunk] = self.encode_whole(chunk)
+        return ids
+
+    def encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        if not self.by_chunk or _SEPARATORS.search(text):
+            return self.encode_whole(text)
+        return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
+
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in made]
+@cache
+def encoder_of(file: str) -> Encoder:
+    """The worker's encoder for a file, kept for its next tasks."""
+    return Encoder(file)
 
 
 # ---------------------------------------------------------------- store
@@ -156,7 +187,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, run = Encoder(tokenizer), 0
+        encoder, run = encoder_of(tokenizer), 0
         docs_in: list[pa.Array] = []
         ids: list[bytes] = []
 
@@ -173,7 +204,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
             for some in portions(batch, 2):
                 part = some.column(0)[0].as_py()
                 docs_in.append(some.column(1))
-                ids += [x + end for x in encoder.encode(some.column(2).to_pylist())]
+                ids += [encoder.encode(x) + end for x in some.column(2).to_pylist()]
                 if sum(map(len, ids)) >= 4 * ROW_IDS:
                     yield row()
                     docs_in, ids, run = [], [], run + 1
