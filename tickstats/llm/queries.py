@@ -50,8 +50,7 @@ def stored_tokens(docs: DataFrame) -> DataFrame:
     """``docs`` written as token ids to a new store in the shared folder, and read back."""
     path = f"{shared_root(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
     token_store.write_tokens(docs, path, tokenizer_file(), END_OF_DOCUMENT)
-    read = token_store.read_tokens(docs.sparkSession, path)
-    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_store.read_tokens(docs.sparkSession, path, values={"ids_crc32": F.crc32("ids")})
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

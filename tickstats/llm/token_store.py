@@ -24,7 +24,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstats.llm.common import portions
@@ -141,14 +141,20 @@ class Encoder(dict):
             and split.get("use_regex", True)
             and not split.get("add_prefix_space")
             and not made.get("normalizer")
-            and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in made["added_tokens"])
+            and made["model"]["type"] == "BPE"
+            and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s|^\w+$", t["content"]) for t in made["added_tokens"])
         )
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= MOST_CACHED:  # the half that came first makes room
             for old in list(islice(self, MOST_CACHED // 2)):
                 del self[old]
-        ids = self[chunk] = self.encode_whole(chunk)
+        if chunk.isascii() and chunk.lstrip(" ").isalpha():
+            # A single piece for the model, which knows a space by another character.
+            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(chunk.replace(" ", "\u0120"))]).tobytes()
+        else:
+            ids = self.encode_whole(chunk)
+        self[chunk] = ids
         return ids
 
     def encode_whole(self, text: str) -> bytes:
@@ -215,13 +221,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     ordered.mapInArrow(encode, schema).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, id_column: str = "doc_id", values: dict[str, Column] | None = None) -> DataFrame:
     """One row for each document of a store.
 
     Returns the id, ``start`` (the number of ids of all documents before it),
     ``n_tokens`` (its end id included) and ``ids``, its token ids as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers.  ``values`` gives columns made from
+    ``ids`` in its place; the ids then don't take part in the join.
     """
+    values = values or {"ids": F.col("ids")}
     store = spark.read.parquet(path)
     # One row for each row of the store, without payloads: what comes before it.
     sizes = store.groupBy("part", "run").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
@@ -250,8 +258,8 @@ def read_tokens(spark: SparkSession, path: str, id_column: str = "doc_id") -> Da
                 )
 
     schema = f"part int, run long, doc {kind}, at long, n_tokens long, ids binary"
-    documents = store.select("part", "run", "docs", "sizes", "payload").mapInArrow(decode, schema)
+    documents = store.select("part", "run", "docs", "sizes", "payload").mapInArrow(decode, schema).withColumns(values)
     return documents.join(starts, ["part", "run"]).select(
-        F.col("doc").alias(id_column), (F.col("part_start") + F.col("run_start") + F.col("at")).alias("start"), "n_tokens", "ids"
+        F.col("doc").alias(id_column), (F.col("part_start") + F.col("run_start") + F.col("at")).alias("start"), "n_tokens", *values
     )
 
