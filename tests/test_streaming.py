@@ -98,14 +98,14 @@ def test_statistics_job_restart_neither_loses_nor_repeats(spark):
             ).parquet(ticks.path)
 
         publish(0, 4)
-        q = jobs.start_moving_stats(spark, ticks, stats, chk, console_rows=None)
+        q = jobs.start_moving_stats(spark, ticks, stats, chk)
         q.processAllAvailable()
         q.stop()
         publish(4, len(msgs))
-        q = jobs.start_moving_stats(spark, ticks, stats, chk, console_rows=None)
+        q = jobs.start_moving_stats(spark, ticks, stats, chk)
         q.processAllAvailable()
         q.stop()
-        q = jobs.start_moving_stats(spark, ticks, stats, chk, console_rows=None)
+        q = jobs.start_moving_stats(spark, ticks, stats, chk)
         q.processAllAvailable()
         q.stop()
         from tickstats.operators.messages import stats_entries

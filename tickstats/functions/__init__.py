@@ -7,7 +7,7 @@ in batch and streaming plans.
 
 from tickstats.functions.buckets import bucket_start, floor_micros, window_end
 from tickstats.functions.encoding import json_bytes, ISO_MICROS_UTC
-from tickstats.functions.scoring import fill_std, zscore
+from tickstats.functions.scoring import fill_std, price_std, zscore
 from tickstats.functions.text import (
     json_object,
     parse_instant,
@@ -24,6 +24,7 @@ __all__ = [
     "json_object",
     "parse_instant",
     "parse_price",
+    "price_std",
     "utf8_text",
     "window_end",
     "zscore",

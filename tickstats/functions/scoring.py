@@ -10,6 +10,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def price_std(price: Column | str = "price") -> Column:
+    """The sample deviation of a group's prices, as an aggregate.
+
+    Exactly 0.0 when all prices are equal: merging partial results can leave
+    a rounding error there, which a score would divide by.
+    """
+    p = _col(price)
+    same = (F.min(p) == F.max(p)) & ~F.isnan(F.max(p))  # NaN is the largest value, and equals itself
+    return F.when(same, F.lit(0.0)).otherwise(F.stddev_samp(p))
+
+
 def fill_std(std: Column | str) -> Column:
     """A missing sample deviation (fewer than two prices) is reported as 0.0."""
     return F.coalesce(_col(std), F.lit(0.0))

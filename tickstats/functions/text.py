@@ -46,6 +46,32 @@ def parse_instant(text: Column | str) -> Column:
     return F.when(t.rlike(_INSTANT_TEXT), zoned.try_cast("timestamp"))
 
 
+def is_json_object(text: Column | str) -> Column:
+    """True when ``text`` is exactly one standard JSON object, else false or null.
+
+    A lenient parse reads the first object and ignores what follows it.  As
+    the one element of a list and the one member of an object, text with more
+    than one value shows.
+    """
+    t = _col(text)
+    one_value = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & (
+        F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}"))) == F.array(F.lit("v"))
+    )
+    framed = F.ltrim(t).startswith("{") & F.rtrim(t).endswith("}")
+    double_quoted = F.from_json(t, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return framed & F.json_object_keys(t).isNotNull() & one_value & double_quoted
+
+
+# A number that standard JSON lacks, where a value may stand.
+_BARE_SPECIAL = r"([:\[,]\s*)(?:NaN|[+-]?Infinity|[+-]?INF)(?=\s*[,}\]])"
+
+
+def only_object(text: Column | str) -> Column:
+    """``text`` where it is one JSON object, in which numbers may be a bare NaN or Infinity; otherwise null."""
+    t = _col(text)
+    return F.when(is_json_object(F.regexp_replace(t, _BARE_SPECIAL, "$10")), t)
+
+
 def json_object(text: Column | str) -> Column:
     """The top-level members of a JSON object as a string map, or null.
 
@@ -53,4 +79,4 @@ def json_object(text: Column | str) -> Column:
     array or a scalar).  Used to test which keys are present, because a
     typed parse cannot tell a missing key from a null value.
     """
-    return F.from_json(_col(text), "map<string,string>")
+    return F.from_json(only_object(text), "map<string,string>")

@@ -12,23 +12,11 @@ from pyspark.sql import functions as F
 
 from tickstats import schemas
 from tickstats.functions.encoding import iso_micros, json_bytes
-from tickstats.functions.text import json_object, parse_instant, parse_price, utf8_text
+from tickstats.functions.text import is_json_object, json_object, only_object, parse_instant, parse_price, utf8_text
 
 _ENTRY_FIELDS = ("window", "avg_price", "std_price")
 
 
-def _strict_object(text: Column) -> Column:
-    """True when ``text`` is one standard JSON object.
-
-    ``json_object_keys`` rejects malformed text and non-standard numbers such
-    as a bare NaN; the framing test rejects trailing content and the strict
-    map parse rejects single-quoted names.
-    """
-    framed = F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}")
-    strict = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
-    return F.json_object_keys(text).isNotNull() & framed & strict.isNotNull()
-
-
 # ---------------------------------------------------------------- quotes
 
 
@@ -41,7 +29,7 @@ def admit_quotes(quotes: DataFrame, body: str = "body") -> DataFrame:
     text = F.col(body)
     keys = F.json_object_keys(text)
     admitted = (
-        _strict_object(text)
+        is_json_object(text)
         & F.array_contains(keys, "symbol")
         & F.array_contains(keys, "price")
     )
@@ -113,7 +101,7 @@ def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -
     missing key, a JSON null or a payload that is not a JSON object gives
     null.  One row per message, repeats included.
     """
-    tick = F.from_json(utf8_text("value"), schemas.WIRE_TICK)
+    tick = F.from_json(only_object(utf8_text("value")), schemas.WIRE_TICK)
     return messages.select(
         *keep,
         tick["symbol"].alias("symbol"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstats.functions.buckets import floor_micros
-from tickstats.functions.scoring import fill_std
+from tickstats.functions.scoring import fill_std, price_std
 from tickstats.operators.catalogue import as_specs, label_seconds, spec_array
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 
@@ -31,7 +31,7 @@ def window_stats(ticks: DataFrame, spec: WindowSpec) -> DataFrame:
     return (
         ticks.where(F.col("timestamp").isNotNull())
         .groupBy("symbol", end_us.alias("_end_us"))
-        .agg(F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("_std"))
+        .agg(F.avg("price").alias("avg_price"), price_std().alias("_std"))
         .select(
             F.timestamp_micros("_end_us").alias("timestamp"),
             "symbol",
@@ -71,7 +71,7 @@ def multi_window_stats(
     end_us = floor_micros("timestamp", F.col("length_us")) + F.col("length_us")
     return (
         placed.groupBy("symbol", "window", end_us.alias("_end_us"))
-        .agg(F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("_std"))
+        .agg(F.avg("price").alias("avg_price"), price_std().alias("_std"))
         .select(
             F.timestamp_micros("_end_us").alias("timestamp"),
             "symbol",

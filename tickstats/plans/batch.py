@@ -63,10 +63,8 @@ def topic_window_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Statistics for the one-hour window of the catalogue."""
-    specs = {w.label: w for w in read_catalogue(spark, folder)}
-    spec = specs.get("1h", WindowSpec("1h", 3600))
-    return window_stats(read_ticks(spark, folder), spec)
+    """Statistics for one-hour windows."""
+    return window_stats(read_ticks(spark, folder), WindowSpec("1h", 3600))
 
 
 def archive_stats(spark: SparkSession, folder: str) -> DataFrame:

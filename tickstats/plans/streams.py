@@ -9,7 +9,7 @@ checkpoint location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstats.operators.messages import (
@@ -31,7 +31,7 @@ from tickstats.sources.sinks import (
     topic_sink,
     write_messages,
 )
-from tickstats.sources.tables import MESSAGE_COLUMNS, read_catalogue, read_table, spread
+from tickstats.sources.tables import MESSAGE_COLUMNS, read_catalogue, read_table, table_path
 from tickstats.sources.topics import Topic, read_messages, read_topic_table
 from tickstats.streaming import jobs
 from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_score, stream_score_ticks
@@ -61,19 +61,22 @@ def _topic_feed(spark: SparkSession, folder: str, table: str, run: str, slices:
 
 
 def _archive_feed(spark: SparkSession, folder: str, run: str, slices: int = SLICES):
-    """The tick archive as a typed tick topic, in file order.
+    """The tick archive as a typed tick topic, in file order: by file name, then by place in the file.
 
-    File order is arrival order: ``monotonically_increasing_id`` numbers rows
-    in scan order, and one staged copy fixes those numbers before slicing.
+    One staged copy fixes the order before slicing.  Every file has a number
+    of its own for the first part of it: one row a file is ordered by name.
     """
     staged_path = f"{run}/staged/tick_history"
-    numbered = read_table(spark, folder, "tick_history").select(
+    rows = spark.read.parquet(table_path(folder, "tick_history")).select(
         F.col("symbol").cast("string"),
         F.col("price").cast("double"),
         F.col("timestamp").cast("timestamp"),
-        F.monotonically_increasing_id().alias("_seq"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
     )
-    spread(numbered).write.parquet(staged_path)
+    files = rows.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")))
+    seq = F.shiftleft(F.col("_number").cast("long"), 36) + F.col("_row")
+    rows.join(files, "_file").select("symbol", "price", "timestamp", seq.alias("_seq")).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     path = f"{run}/topics/tick_history"
     return path, staged.schema, TopicFeed(spark, staged, path, "_seq", slices)
@@ -128,12 +131,12 @@ def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint = f"{run}/checkpoints/stats"
     half = feed.slices // 2
     feed.publish(0)
-    first = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, console_rows=None, state_partitions=parts)
+    first = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, state_partitions=parts)
     try:
         drive([first], [feed], first=1, last=half - 1)
     finally:
         first.stop()
-    second = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, console_rows=None, state_partitions=parts)
+    second = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, state_partitions=parts)
     try:
         drive([second], [feed], first=max(half, 1), flush=[tick_marker(spark)])
     finally:
@@ -191,11 +194,11 @@ def score_ticks_staged(spark: SparkSession, folder: str) -> DataFrame:
     zscores = Topic(path=f"{run}/topics/zscores")
     feed.publish(0)
     stage1 = jobs.start_moving_stats(
-        spark, ticks, stats, f"{run}/checkpoints/stats", catalogue, console_rows=None, state_partitions=parts
+        spark, ticks, stats, f"{run}/checkpoints/stats", catalogue, state_partitions=parts
     )
     stage1.processAllAvailable()
     stage2 = jobs.start_zscores(
-        spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", catalogue, console_rows=None, state_partitions=parts
+        spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", catalogue, state_partitions=parts
     )
     queries = [stage1, stage2]
     try:

@@ -8,7 +8,6 @@ local-mode session without one gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -33,10 +32,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: checkpoints, topics and outputs."""
     base = shared_root(spark)
-    run = f"{base}/runs/{name}-{uuid.uuid4().hex[:12]}"
-    if run.startswith("/") or run.startswith("file:"):
-        os.makedirs(run.removeprefix("file:"), exist_ok=True)
-    return run
+    return f"{base}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def default_state_partitions(spark: SparkSession) -> int:

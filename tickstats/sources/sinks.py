@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,7 +83,7 @@ def write_messages(df: DataFrame, topic: Topic, checkpoint: str, trigger: dict |
     return message_writer(df, topic, checkpoint, trigger).start()
 
 
-def show_on_console(df: DataFrame, checkpoint: str, rows: int = 20) -> StreamingQuery:
+def show_on_console(df: DataFrame, checkpoint: str, rows: int) -> StreamingQuery:
     """Start a debugging copy of a stream on the console, rows shown untruncated."""
     return (
         df.writeStream.format("console")
@@ -152,7 +153,8 @@ def upsert_documents(df: DataFrame, target: Collection, key: Sequence[str], batc
             .save()
         )
         return
-    tag = F.lit(-1 if batch_id is None else batch_id).cast("long")
+    # Time orders deliveries across checkpoints, whose batch ids start again at 0.
+    tag = F.unix_micros(F.current_timestamp())
     docs.withColumn("_delivery", tag).write.mode("append").format(target.format).save(target.name)
 
 
@@ -212,21 +214,15 @@ def read_routed(spark, target: Collection, labels: Sequence[str], columns: Seque
 
     Returns None when no destination exists.
     """
-    if target.label_partitioned:
-        try:
-            docs = spark.read.format(target.format).load(target.base)
-        except Exception:
-            return None  # nothing was delivered yet
+    if target.label_partitioned or not target.splits_by_label:
+        docs = _read_if_there(spark, target, target.base if target.label_partitioned else target.name)
+        if docs is None:
+            return None
         return docs.where(F.col("window").isin(list(labels))).select(
             F.col("window").cast("string").alias("dest"), *[F.col(c) for c in columns]
         )
-    parts = []
-    for label in labels:
-        try:
-            df = spark.read.format(target.format).load(target.for_label(label).name)
-        except Exception:
-            continue  # no destination was created for this label
-        parts.append(df.select(F.lit(label).alias("dest"), *columns))
+    found = {label: _read_if_there(spark, target, target.for_label(label).name) for label in labels}
+    parts = [df.select(F.lit(label).alias("dest"), *columns) for label, df in found.items() if df is not None]
     if not parts:
         return None
     out = parts[0]
@@ -235,6 +231,16 @@ def read_routed(spark, target: Collection, labels: Sequence[str], columns: Seque
     return out
 
 
+def _read_if_there(spark, target: Collection, path: str) -> DataFrame | None:
+    """A folder of documents, or None where no delivery has made it."""
+    try:
+        return spark.read.format(target.format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 # Columns that identify a z-score document for upserts, when the rows carry them.
 DOCUMENT_KEY = ("msg_offset", "position")
 
@@ -327,7 +333,7 @@ def topic_sink(topic: Topic) -> BatchSink:
     return write
 
 
-def console_sink(rows: int = 20) -> BatchSink:
+def console_sink(rows: int) -> BatchSink:
     """A batch sink printing the first rows of each micro-batch untruncated.
 
     Binary payload columns are shown as their UTF-8 text.

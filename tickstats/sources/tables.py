@@ -12,40 +12,17 @@ from tickstats.schemas import WindowSpec
 # Columns of a message table: a topic export as a Kafka source yields it.
 MESSAGE_COLUMNS = ("msg_offset", "broker_time", "value")
 
-# The window catalogue is configuration, not data: refuse anything that does
-# not look like one rather than pull an unbounded table to the driver.
-MAX_CATALOGUE_ROWS = 64
-
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core of the cluster.
-
-    A table stored as a few large row groups scans as a few tasks, which
-    would leave JSON decoding and the map side of every aggregate on a
-    handful of cores.  Only such under-split scans get a round-robin
-    repartition; a table that already splits into enough partitions (any
-    large table) is returned unchanged, with no extra shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access (Spark Connect) keep the scan as planned
-    if scanned >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, folder: str, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
-    """A table from ``folder``; with ``columns``, only those, spread over the cluster's cores."""
+    """A table from ``folder``; with ``columns``, only those."""
     df = spark.read.parquet(table_path(folder, name))
     if columns is None:
         return df
-    return spread(df.select(*columns))
+    return df.select(*columns)
 
 
 def read_ticks(spark: SparkSession, folder: str, name: str = "tick_history") -> DataFrame:
@@ -59,7 +36,5 @@ def read_ticks(spark: SparkSession, folder: str, name: str = "tick_history") ->
 
 def read_catalogue(spark: SparkSession, folder: str, name: str = "window_specs") -> tuple[WindowSpec, ...]:
     """The window catalogue (``label``, ``seconds``) as plan constants, shortest first."""
-    rows = read_table(spark, folder, name).select("label", "seconds").limit(MAX_CATALOGUE_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOGUE_ROWS:
-        raise ValueError(f"{name} holds more than {MAX_CATALOGUE_ROWS} rows; it is not a window catalogue")
+    rows = read_table(spark, folder, name).select("label", "seconds").collect()  # configuration: a row for each label
     return tuple(sorted((WindowSpec(r["label"], int(r["seconds"])) for r in rows), key=lambda w: w.seconds))

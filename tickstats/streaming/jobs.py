@@ -39,16 +39,16 @@ from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_s
 from tickstats.streaming.stats import LATENESS, stream_window_stats, with_lateness
 
 
-def tick_stream(spark: SparkSession, ticks: Topic, fail_on_data_loss: bool = False) -> DataFrame:
-    """Typed ticks decoded from a tick topic, read from its earliest record."""
-    return decode_typed_ticks(read_messages(spark, ticks, fail_on_data_loss=fail_on_data_loss), keep=())
+def tick_stream(spark: SparkSession, ticks: Topic, **reading) -> DataFrame:
+    """Typed ticks decoded from a tick topic; ``reading`` goes to :func:`read_messages`."""
+    return decode_typed_ticks(read_messages(spark, ticks, **{"fail_on_data_loss": False} | reading), keep=())
 
 
 def moving_stats_plan(
-    spark: SparkSession, ticks: Topic, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE, lateness: str = LATENESS
+    spark: SparkSession, ticks: Topic, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE, lateness: str = LATENESS, **reading
 ) -> DataFrame:
     """Flat statistics messages (``timestamp, symbol, window, value``) from a tick topic."""
-    return encode_stats(stream_window_stats(tick_stream(spark, ticks), catalogue, lateness))
+    return encode_stats(stream_window_stats(tick_stream(spark, ticks, **reading), catalogue, lateness))
 
 
 def start_moving_stats(
@@ -57,18 +57,20 @@ def start_moving_stats(
     stats: Topic,
     checkpoint: str,
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
-    console_rows: int | None = 20,
+    console_rows: int | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    **reading,
 ) -> StreamingQuery:
     """Start the statistics job: tick topic in, flat statistics messages out.
 
     The statistics topic and an optional console copy are fed from one
     checkpoint, each micro-batch computed once.  Without a console copy the
     topic is written by Spark's exactly-once file sink.  ``state_partitions``
-    fixes the window state's partition count on the first start.
+    fixes the window state's partition count on the first start.  ``reading``
+    (``starting``, ``max_per_trigger``) goes to :func:`read_messages`.
     """
-    plan = moving_stats_plan(spark, ticks, catalogue)
+    plan = moving_stats_plan(spark, ticks, catalogue, **reading)
     with scoped_partitions(spark, state_partitions):
         if not console_rows:
             return write_messages(plan, stats, checkpoint, trigger)
@@ -76,9 +78,9 @@ def start_moving_stats(
         return fan_out(plan, sinks, checkpoint, trigger)
 
 
-def published_stats_stream(spark: SparkSession, stats: Topic, lateness: str = LATENESS) -> DataFrame:
+def published_stats_stream(spark: SparkSession, stats: Topic, lateness: str = LATENESS, **reading) -> DataFrame:
     """Statistics entries from a statistics topic (flat or nested), watermarked on the window end."""
-    entries = stats_entries(read_messages(spark, stats, fail_on_data_loss=False), keep=())
+    entries = stats_entries(read_messages(spark, stats, **{"fail_on_data_loss": False} | reading), keep=())
     entries = entries.where(F.col("timestamp").isNotNull()).withColumn("event_time", F.col("timestamp"))
     return with_lateness(entries, lateness, "event_time")
 
@@ -89,11 +91,12 @@ def zscore_plan(
     stats: Topic,
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
     lateness: str = LATENESS,
+    **reading,
 ) -> DataFrame:
     """Nested z-scores (``timestamp, symbol, windows``) from a tick topic and a statistics topic."""
     specs = as_specs(catalogue)
-    stats_df = published_stats_stream(spark, stats, lateness)
-    matched = stream_match(tick_stream(spark, ticks), stats_df, specs, "previous", lateness)
+    stats_df = published_stats_stream(spark, stats, lateness, **reading)
+    matched = stream_match(tick_stream(spark, ticks, **reading), stats_df, specs, "previous", lateness)
     return stream_nest_zscores(stream_score(matched), specs)
 
 
@@ -104,25 +107,30 @@ def start_zscores(
     zscores: Topic,
     checkpoint: str,
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
-    console_rows: int | None = 20,
+    console_rows: int | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
+    **reading,
 ) -> StreamingQuery:
-    """Start the z-score job: ticks and published statistics in, nested z-score messages out."""
-    sinks: dict[str, BatchSink] = {"topic": topic_sink(zscores)}
-    if console_rows:
-        sinks["console"] = console_sink(console_rows)
-    out = encode_zscores(zscore_plan(spark, ticks, stats, catalogue))
+    """Start the z-score job: ticks and published statistics in, nested z-score messages out.
+
+    Takes the options of :func:`start_moving_stats`; ``reading`` holds for both topics.
+    """
+    out = encode_zscores(zscore_plan(spark, ticks, stats, catalogue, **reading))
     with scoped_partitions(spark, state_partitions):
-        return fan_out(out, sinks, checkpoint, trigger)
+        if not console_rows:
+            return write_messages(out, zscores, checkpoint, trigger)
+        return fan_out(out, {"topic": topic_sink(zscores), "console": console_sink(console_rows)}, checkpoint, trigger)
 
 
-def zscore_documents(spark: SparkSession, zscores: Topic, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE) -> DataFrame:
+def zscore_documents(
+    spark: SparkSession, zscores: Topic, catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE, **reading
+) -> DataFrame:
     """Flat z-score documents from a z-score topic, catalogue labels only.
 
     Stateless, so no watermark: nothing is dropped for lateness.
     """
-    nested = decode_zscores(read_messages(spark, zscores, fail_on_data_loss=False))
+    nested = decode_zscores(read_messages(spark, zscores, **{"fail_on_data_loss": False} | reading))
     flat = explode_zscores(nested, keep=("msg_offset",), with_position=True)
     return select_windows(flat, catalogue)
 
@@ -134,6 +142,7 @@ def start_loader(
     checkpoint: str,
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
     trigger: dict | None = None,
+    **reading,
 ) -> StreamingQuery:
     """Start the loader: one destination per window label present in each batch.
 
@@ -141,7 +150,7 @@ def start_loader(
     list, which identify them for idempotent delivery.
     """
     specs = as_specs(catalogue)
-    docs = zscore_documents(spark, zscores, specs).select(
+    docs = zscore_documents(spark, zscores, specs, **reading).select(
         "msg_offset", "position", "timestamp", "symbol", "window", "zscore_price"
     )
     return route_by_window(docs, target, [w.label for w in specs], checkpoint, trigger)

@@ -31,18 +31,10 @@ from tickstats.operators.catalogue import (
     finest_grain_micros,
     label_seconds,
     longest_seconds,
-    spec_array,
 )
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 from tickstats.streaming.stats import LATENESS, with_lateness
 
-# Largest number of grid cells one statistics row may be fanned out to.  A
-# catalogue whose lengths share only a tiny common grid (say 7 s and 1 h)
-# would exceed it; such catalogues key the join by (symbol, label, window
-# end) instead, holding each tick once per label.
-MAX_CELLS_PER_WINDOW = 720
-
-
 def stream_match(
     ticks: DataFrame,
     stats: DataFrame,
@@ -64,8 +56,6 @@ def stream_match(
     specs = as_specs(catalogue)
     g = finest_grain_micros(specs)
     horizon = f"INTERVAL {longest_seconds(specs)} SECONDS"
-    if longest_seconds(specs) * 1_000_000 // g > MAX_CELLS_PER_WINDOW:
-        return _match_by_label(ticks, stats, specs, align, lateness, stats_time, horizon)
     t = with_lateness(
         ticks.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()), lateness
     ).select(
@@ -110,50 +100,6 @@ def stream_match(
     )
 
 
-def _match_by_label(ticks, stats, specs, align, lateness, stats_time, horizon) -> DataFrame:
-    """The same matching keyed by (symbol, label, window end): ticks held once per label."""
-    t = with_lateness(
-        ticks.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()), lateness
-    ).select(
-        F.col("symbol").alias("t_symbol"),
-        "price",
-        F.col("timestamp").alias("t_time"),
-        F.inline(spec_array(specs)),
-    )
-    t = t.select(
-        "t_symbol",
-        "price",
-        "t_time",
-        F.col("window").alias("t_window"),
-        F.timestamp_micros(floor_micros("t_time", F.col("length_us"))).alias("t_needs"),
-    )
-    if align == "exact":
-        t = t.where(F.col("t_needs") == F.col("t_time"))
-    s = stats.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()).select(
-        F.col("symbol").alias("s_symbol"),
-        F.col("window").alias("s_window"),
-        F.col("timestamp").alias("s_end"),
-        F.col(stats_time).alias("s_time"),
-        "avg_price",
-        "std_price",
-    )
-    cond = (
-        (F.col("t_symbol") == F.col("s_symbol"))
-        & (F.col("t_window") == F.col("s_window"))
-        & (F.col("t_needs") == F.col("s_end"))
-        & (F.col("t_time") >= F.col("s_time"))
-        & (F.col("t_time") <= F.col("s_time") + F.expr(horizon))
-    )
-    return t.join(s, cond, "inner").select(
-        F.col("t_time").alias("timestamp"),
-        F.col("t_symbol").alias("symbol"),
-        "price",
-        F.col("t_window").alias("window"),
-        "avg_price",
-        "std_price",
-    )
-
-
 def stream_score(matched: DataFrame) -> DataFrame:
     """Flat z-scores from a matched stream (the tick time stays the event time)."""
     return matched.select(

@@ -56,11 +56,21 @@ class TopicFeed:
         return self.rows.where(cond)
 
     def publish(self, i: int) -> None:
-        self._slice(i).write.mode("append").parquet(self.folder)
+        self._append(self._slice(i), f"slice={i}")
+
+    def _append(self, rows: DataFrame, name: str) -> None:
+        """Write a slice beside the topic and move it in, so that a running stream sees all of it or nothing."""
+        staged = f"{self.folder}-staged/{name}"
+        rows.write.parquet(staged)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path(staged).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files.mkdirs(path(self.folder))
+        if not files.rename(path(staged), path(f"{self.folder}/{name}")):
+            raise OSError(f"can't move {staged} into {self.folder}")
 
     def flush(self, marker: DataFrame) -> None:
         """Append the end-of-replay marker rows (same columns as the topic)."""
-        marker.select(*self.rows.columns).write.mode("append").parquet(self.folder)
+        self._append(marker.select(*self.rows.columns), f"slice={self.slices}")
 
 
 def tick_marker(spark: SparkSession) -> DataFrame:

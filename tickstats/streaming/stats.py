@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstats.functions.scoring import fill_std
+from tickstats.functions.scoring import fill_std, price_std
 from tickstats.operators.catalogue import as_specs, label_seconds
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 
@@ -58,7 +58,7 @@ def stream_window_stats(
     ]
     placed = reduce(DataFrame.unionByName, branches)
     stats = placed.groupBy("span", "symbol", "window").agg(
-        F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("_std"), F.count(F.lit(1)).alias("ticks")
+        F.avg("price").alias("avg_price"), price_std().alias("_std"), F.count(F.lit(1)).alias("ticks")
     )
     return label_stats(stats, keep_event_time=keep_event_time, with_count=with_count)
 
