@@ -6,23 +6,23 @@ A tick older than the watermark is dropped for the windows it would reopen
 -- decided per window, so a tick too late for its 30 s window still counts in
 a longer window that is open.
 
-Spark accepts one ``window()`` per projection, so each window length is a
-branch that projects its own window struct; the branches are unioned and
-aggregated by a single stateful operator keyed by (window span, symbol,
-label).  The output keeps ``event_time`` (the window's last microsecond, from
-``window_time``) so later stateful steps can chain on it.
+A generator places each tick in its window of every length, so the stream is
+read and decoded once however many labels there are, and one stateful operator
+keyed by (event time, symbol, label) serves them all.  A window's event time is
+its last microsecond.  That column carries on the watermark of the tick time,
+so windows close by it and later stateful steps can chain on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstats.functions.buckets import floor_micros
 from tickstats.functions.scoring import fill_std, price_std
-from tickstats.operators.catalogue import as_specs, label_seconds
+from tickstats.operators.catalogue import as_specs, label_seconds, spec_array
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 
 LATENESS = "10 seconds"
@@ -47,18 +47,15 @@ def stream_window_stats(
     """
     specs = as_specs(catalogue)
     timed = with_lateness(ticks.where(F.col("timestamp").isNotNull()), lateness)
-    branches = [
-        timed.select(
-            "symbol",
-            "price",
-            F.window("timestamp", f"{w.seconds} seconds").alias("span"),
-            F.lit(w.label).alias("window"),
+    placed = timed.select("symbol", "price", "timestamp", F.inline(spec_array(specs)))
+    last_us = floor_micros("timestamp", F.col("length_us")) + F.col("length_us") - F.lit(1)
+    watermark = timed.schema["timestamp"].metadata
+    stats = (
+        placed.select(
+            "symbol", "price", "window", F.timestamp_micros(last_us).alias("event_time", metadata=watermark)
         )
-        for w in specs
-    ]
-    placed = reduce(DataFrame.unionByName, branches)
-    stats = placed.groupBy("span", "symbol", "window").agg(
-        F.avg("price").alias("avg_price"), price_std().alias("_std"), F.count(F.lit(1)).alias("ticks")
+        .groupBy("event_time", "symbol", "window")
+        .agg(F.avg("price").alias("avg_price"), price_std().alias("_std"), F.count(F.lit(1)).alias("ticks"))
     )
     return label_stats(stats, keep_event_time=keep_event_time, with_count=with_count)
 
@@ -71,20 +68,20 @@ def label_stats(
 ) -> DataFrame:
     """Report aggregated windows as flat statistics rows.
 
-    ``aggregated`` holds a ``span`` window struct, ``symbol``, ``avg_price``
-    and the raw sample deviation ``_std``, plus a ``window`` label column
+    ``aggregated`` holds each window's last microsecond as ``event_time``,
+    ``symbol``, ``avg_price`` and the raw sample deviation ``_std``, plus a ``window`` label column
     unless ``label`` names it.  The row's ``timestamp`` is the window *end*
     and a missing deviation (fewer than two prices) becomes 0.0.
     """
     cols = [
-        F.col("span.end").alias("timestamp"),
+        (F.col("event_time") + F.expr("INTERVAL 1 MICROSECOND")).alias("timestamp"),
         "symbol",
         (F.lit(label) if label is not None else F.col("window")).alias("window"),
         "avg_price",
         fill_std("_std").alias("std_price"),
     ]
     if keep_event_time:
-        cols.append(F.window_time("span").alias("event_time"))
+        cols.append("event_time")
     if with_count:
         cols.append("ticks")
     return aggregated.select(*cols)
