@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -23,9 +24,28 @@ def _bag(df, cols):
     return out
 
 
-def test_zscore_job_equals_batch(spark, data_dir):
+def windows_with_late_ticks(ticks):
+    """Windows (end, symbol, label) holding a tick 10 s or more behind the largest time before it.
+
+    Times are as ``collect`` gives them; ``ticks`` carry ``msg_offset``.
+    """
+    newest, late = None, set()
+    for r in ticks.where("timestamp IS NOT NULL").orderBy("msg_offset").collect():
+        if newest is not None and (newest - r.timestamp).total_seconds() >= 10:
+            late.add((r.symbol, r.timestamp))
+        newest = r.timestamp if newest is None else max(newest, r.timestamp)
+    ends = set()
+    for symbol, t in late:
+        for w in DEFAULT_CATALOGUE:
+            end = (int(t.timestamp()) // w.seconds + 1) * w.seconds
+            ends.add((datetime.fromtimestamp(end), symbol, w.label))
+    return ends
+
+
+@pytest.mark.parametrize("plan", ["zscore_job", "zscore_job_restart"])
+def test_zscore_job_equals_batch(spark, data_dir, plan):
     folder = os.path.join(data_dir, "sf0.001")
-    streamed = streams.zscore_job(spark, folder).select("timestamp", "symbol", F.inline("windows"))
+    streamed = getattr(streams, plan)(spark, folder).select("timestamp", "symbol", F.inline("windows"))
     ticks = M.decode_typed_ticks(read_table(spark, folder, "tick_messages"), keep=())
     entries = M.stats_entries(read_table(spark, folder, "stats_messages"), keep=())
     expected = score_matches(match_ticks(ticks, entries, DEFAULT_CATALOGUE))
@@ -33,14 +53,16 @@ def test_zscore_job_equals_batch(spark, data_dir):
     assert _bag(streamed, cols) == _bag(expected, cols)
 
 
-def test_statistics_job_equals_backfill_outside_late_windows(spark, data_dir):
+@pytest.mark.parametrize("plan", ["moving_stats_job", "moving_stats_restart"])
+def test_statistics_job_equals_backfill_outside_late_windows(spark, data_dir, plan):
     folder = os.path.join(data_dir, "sf0.001")
-    streamed = _bag(streams.moving_stats_job(spark, folder), ["timestamp", "symbol", "window", "avg_price", "std_price"])
-    ticks = M.decode_typed_ticks(read_table(spark, folder, "tick_messages"), keep=())
-    backfill = _bag(multi_window_stats(ticks), ["timestamp", "symbol", "window", "avg_price", "std_price"])
-    # Windows touched by late ticks may differ; every other window is identical.
-    assert sum((streamed - backfill).values()) <= 0.02 * sum(backfill.values())
-    assert sum((backfill & streamed).values()) >= 0.97 * sum(backfill.values())
+    ticks = M.decode_typed_ticks(read_table(spark, folder, "tick_messages"))
+    late = windows_with_late_ticks(ticks)
+    streamed, backfill = (
+        {k: n for k, n in _bag(df, ["timestamp", "symbol", "window", "avg_price", "std_price"]).items() if k[:3] not in late}
+        for df in (getattr(streams, plan)(spark, folder), multi_window_stats(ticks))
+    )
+    assert streamed == backfill and len(backfill) > len(late)
 
 
 def test_raw_messages_pass_through_a_replayed_stream_unchanged(spark, data_dir):

@@ -130,6 +130,24 @@ def decode_typed_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset
     return cast_ticks(decode_ticks(messages, keep))
 
 
+def check_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset", "broker_time", "value")) -> DataFrame:
+    """Typed ticks with ``problems``: which of symbol, price and timestamp can't be read.
+
+    A symbol is readable as text, even empty, or as a number; price and time
+    by the rules of :func:`cast_ticks`.  Missing and null fields can't be
+    read, nor can any field of a payload that is not one JSON object.
+    """
+    named = F.from_json(only_object(utf8_text("value")), "symbol variant")["symbol"]
+    ticks = decode_typed_ticks(messages.withColumn("_kind", F.schema_of_variant(named)), (*keep, "_kind"))
+    readable = {
+        "symbol": F.col("_kind").rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)"),
+        "price": F.col("price").isNotNull(),
+        "timestamp": F.col("timestamp").isNotNull(),
+    }
+    problems = [F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in readable.items()]
+    return ticks.withColumn("problems", F.array_compact(F.array(*problems))).drop("_kind")
+
+
 # ---------------------------------------------------------------- statistics
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstats.operators import messages as M
+from tickstats.operators.episodes import unusual_episodes
 from tickstats.operators.matching import match_ticks, score_matches
 from tickstats.operators.scores import nest_zscores, score_ticks, select_windows
 from tickstats.operators.stats import (
@@ -128,6 +129,11 @@ def archive_zscore_messages(spark: SparkSession, folder: str) -> DataFrame:
     return M.encode_zscores(archive_nested_scores(spark, folder))
 
 
+def archive_unusual_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When each symbol's archived price was unusual, per label: three deviations or more."""
+    return unusual_episodes(archive_scores(spark, folder))
+
+
 # ------------------------------------------------------------ published statistics
 
 

@@ -27,7 +27,6 @@ from tickstats.sources.sinks import (
     read_routed,
     fan_out,
     folder_sink,
-    route_batch,
     topic_sink,
     write_messages,
 )
@@ -39,6 +38,7 @@ from tickstats.streaming.replay import (
     REPLAY_END,
     TopicFeed,
     drive,
+    forget_last_batch,
     run_to_end,
     stats_marker,
     stop_all,
@@ -50,11 +50,11 @@ from tickstats.streaming.stats import stream_nest_stats, stream_window_stats
 SLICES = 4
 
 
-def _not_marker(col: str = "symbol"):
+def not_marker(col: str = "symbol"):
     return ~F.col(col).eqNullSafe(F.lit(REPLAY_END))
 
 
-def _topic_feed(spark: SparkSession, folder: str, table: str, run: str, slices: int = SLICES):
+def topic_feed(spark: SparkSession, folder: str, table: str, run: str, slices: int = SLICES):
     rows = read_table(spark, folder, table, ("msg_offset", "broker_time", "value"))
     path = f"{run}/topics/{table}"
     return Topic(path=path), TopicFeed(spark, rows, path, "msg_offset", slices)
@@ -82,7 +82,7 @@ def _archive_feed(spark: SparkSession, folder: str, run: str, slices: int = SLIC
     return path, staged.schema, TopicFeed(spark, staged, path, "_seq", slices)
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str):
+def file_sink(df: DataFrame, path: str, checkpoint: str):
     spark = df.sparkSession
     writer = (
         df.writeStream.format("parquet")
@@ -103,22 +103,33 @@ def _archive_stream(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def moving_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics job over the tick topic; returns the statistics topic decoded."""
+    return _moving_stats_runs(spark, folder, stop_after=None)
+
+
+def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics job stopped after half the input and restarted from its checkpoint."""
+    return _moving_stats_runs(spark, folder, stop_after=SLICES // 2 - 1)
+
+
+def _moving_stats_runs(spark: SparkSession, folder: str, stop_after: int | None) -> DataFrame:
     run = new_run_dir(spark, "moving-stats")
-    parts = default_state_partitions(spark)
     catalogue = read_catalogue(spark, folder)
-    ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
     stats = Topic(path=f"{run}/topics/stats")
-    run_to_end(
-        lambda: [jobs.start_moving_stats(spark, ticks, stats, f"{run}/checkpoints/stats", catalogue, state_partitions=parts)],
-        [feed],
-        [tick_marker(spark)],
-    )
-    return _decoded_stats_topic(spark, stats)
 
+    def start():
+        return [jobs.start_moving_stats(
+            spark, ticks, stats, f"{run}/checkpoints/stats", catalogue,
+            state_partitions=default_state_partitions(spark),
+        )]
+
+    run_to_end(start, [feed], [tick_marker(spark)], stop_after)
+    return published_figures(spark, stats)
 
-def _decoded_stats_topic(spark: SparkSession, stats: Topic) -> DataFrame:
+
+def published_figures(spark: SparkSession, stats: Topic) -> DataFrame:
     decoded = decode_stats(read_topic_table(spark, stats), keep=())
-    return decoded.where(_not_marker()).select("timestamp", "symbol", "window", "avg_price", "std_price")
+    return decoded.where(not_marker()).select("timestamp", "symbol", "window", "avg_price", "std_price")
 
 
 def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +137,7 @@ def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "moving-stats-restart")
     parts = default_state_partitions(spark)
     catalogue = read_catalogue(spark, folder)
-    ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
     stats = Topic(path=f"{run}/topics/stats")
     checkpoint = f"{run}/checkpoints/stats"
     half = feed.slices // 2
@@ -141,40 +152,59 @@ def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
         drive([second], [feed], first=max(half, 1), flush=[tick_marker(spark)])
     finally:
         second.stop()
-    return _decoded_stats_topic(spark, stats)
+    return published_figures(spark, stats)
 
 
 def zscore_job(spark: SparkSession, folder: str) -> DataFrame:
     """The z-score job over the tick topic and the published statistics topic."""
+    return _zscore_runs(spark, folder, stop_after=None)
+
+
+def zscore_job_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The z-score job stopped after half of both topics and restarted from its checkpoint."""
+    return _zscore_runs(spark, folder, stop_after=SLICES // 2 - 1)
+
+
+def _zscore_runs(spark: SparkSession, folder: str, stop_after: int | None) -> DataFrame:
     run = new_run_dir(spark, "zscores")
-    parts = default_state_partitions(spark)
-    ticks, tick_feed = _topic_feed(spark, folder, "tick_messages", run)
-    stats, stats_feed = _topic_feed(spark, folder, "stats_messages", run)
+    ticks, tick_feed = topic_feed(spark, folder, "tick_messages", run)
+    stats, stats_feed = topic_feed(spark, folder, "stats_messages", run)
+    feeds = [tick_feed, stats_feed]
     zscores = Topic(path=f"{run}/topics/zscores")
-    run_to_end(
-        lambda: [jobs.start_zscores(
-            spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", DEFAULT_CATALOGUE, state_partitions=parts
-        )],
-        [tick_feed, stats_feed],
-        [tick_marker(spark), stats_marker(spark)],
-    )
+
+    def start():
+        return [jobs.start_zscores(
+            spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", DEFAULT_CATALOGUE,
+            state_partitions=default_state_partitions(spark),
+        )]
+
+    run_to_end(start, feeds, [tick_marker(spark), stats_marker(spark)], stop_after)
     decoded = decode_zscores(read_topic_table(spark, zscores), keep=())
-    return decoded.where(_not_marker())
+    return decoded.where(not_marker())
 
 
 def score_ticks_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks scored by one streaming query: statistics, matching and scoring chained."""
+    return _streamed_scores(spark, folder, "previous")
+
+
+def score_ticks_stream_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticks on a window end scored against the window ending there, by one streaming query."""
+    return _streamed_scores(spark, folder, "exact")
+
+
+def _streamed_scores(spark: SparkSession, folder: str, align: str) -> DataFrame:
     run = new_run_dir(spark, "score-stream")
     catalogue = read_catalogue(spark, folder)
-    ticks_topic, feed = _topic_feed(spark, folder, "tick_messages", run)
+    ticks_topic, feed = topic_feed(spark, folder, "tick_messages", run)
     out = f"{run}/out/scores"
 
     def start():
-        scores = stream_score_ticks(jobs.tick_stream(spark, ticks_topic), catalogue)
-        return [_file_sink(scores, out, f"{run}/checkpoints/scores")]
+        scores = stream_score_ticks(jobs.tick_stream(spark, ticks_topic), catalogue, align)
+        return [file_sink(scores, out, f"{run}/checkpoints/scores")]
 
     run_to_end(start, [feed], [tick_marker(spark)])
-    return spark.read.parquet(out).where(_not_marker())
+    return spark.read.parquet(out).where(not_marker())
 
 
 def score_ticks_staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,28 +212,35 @@ def score_ticks_staged(spark: SparkSession, folder: str) -> DataFrame:
 
     The statistics job publishes flat statistics; the z-score job joins them
     with the tick topic and publishes nested scores, returned here flattened.
+    """
+    run = new_run_dir(spark, "score-staged")
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
+    zscores = staged_zscores(spark, ticks, feed, run, read_catalogue(spark, folder))
+    nested = decode_zscores(read_topic_table(spark, zscores), keep=())
+    return nested.where(not_marker()).select("timestamp", "symbol", F.inline("windows"))
+
+
+def staged_zscores(spark: SparkSession, ticks: Topic, feed: TopicFeed, run: str, catalogue) -> Topic:
+    """The z-score topic that the statistics and z-score jobs make of a replayed tick topic.
+
     Each stage needs its own input's event time to move on, so the replay
     ends with two markers: the second closes the first marker's windows,
     which moves the statistics topic past every real tick.
     """
-    run = new_run_dir(spark, "score-staged")
     parts = default_state_partitions(spark)
-    catalogue = read_catalogue(spark, folder)
-    ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
     stats = Topic(path=f"{run}/topics/stats")
     zscores = Topic(path=f"{run}/topics/zscores")
     feed.publish(0)
     stage1 = jobs.start_moving_stats(
         spark, ticks, stats, f"{run}/checkpoints/stats", catalogue, state_partitions=parts
     )
-    stage1.processAllAvailable()
-    stage2 = jobs.start_zscores(
-        spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", catalogue, state_partitions=parts
-    )
-    queries = [stage1, stage2]
+    queries = [stage1]
     try:
-        for q in queries:
-            q.processAllAvailable()
+        stage1.processAllAvailable()
+        stage2 = jobs.start_zscores(
+            spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", catalogue, state_partitions=parts
+        )
+        queries.append(stage2)
         drive(queries, [feed], first=1)
         later = tick_marker(spark).withColumn(
             "value",
@@ -211,27 +248,24 @@ def score_ticks_staged(spark: SparkSession, folder: str) -> DataFrame:
                 F.replace(F.col("value").cast("string"), F.lit("2999-01-01T00:"), F.lit("2999-01-01T03:")), "UTF-8"
             ),
         )
-        for marker in (tick_marker(spark), later):
-            feed.flush(marker)
+        for number, marker in enumerate((tick_marker(spark), later)):
+            feed.append(marker, f"slice={feed.slices + number}")
             for q in queries:
                 q.processAllAvailable()
-        for q in queries:
-            q.processAllAvailable()
     finally:
         stop_all(queries)
-    nested = decode_zscores(read_topic_table(spark, zscores), keep=())
-    return nested.where(_not_marker()).select("timestamp", "symbol", F.inline("windows"))
+    return zscores
 
 
 def ingest_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The tick topic decoded continuously into a typed tick table."""
     run = new_run_dir(spark, "ingest")
-    ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
     out = f"{run}/tables/ticks"
 
     def start():
         typed = decode_typed_ticks(read_messages(spark, ticks), keep=("msg_offset", "broker_time"))
-        return [_file_sink(typed, out, f"{run}/checkpoints/ingest")]
+        return [file_sink(typed, out, f"{run}/checkpoints/ingest")]
 
     run_to_end(start, [feed], None)
     return spark.read.parquet(out).select("msg_offset", "broker_time", "symbol", "price", "timestamp")
@@ -240,16 +274,16 @@ def ingest_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
 def message_source(spark: SparkSession, folder: str) -> DataFrame:
     """The tick topic read as a raw stream from its earliest record; bytes untouched."""
     run = new_run_dir(spark, "source")
-    ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
     out = f"{run}/out/raw"
-    run_to_end(lambda: [_file_sink(read_messages(spark, ticks), out, f"{run}/checkpoints/raw")], [feed], None)
+    run_to_end(lambda: [file_sink(read_messages(spark, ticks), out, f"{run}/checkpoints/raw")], [feed], None)
     return spark.read.parquet(out).select("msg_offset", "broker_time", "value")
 
 
 def message_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads appended to a folder topic across a restart on one checkpoint."""
     run = new_run_dir(spark, "sink")
-    ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
     dest = Topic(path=f"{run}/topics/copy")
     checkpoint = f"{run}/checkpoints/copy"
     half = feed.slices // 2
@@ -270,7 +304,7 @@ def message_sink(spark: SparkSession, folder: str) -> DataFrame:
 def fan_out_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """One decoded tick stream delivered to a folder and to a message topic under one checkpoint."""
     run = new_run_dir(spark, "fan-out")
-    ticks, feed = _topic_feed(spark, folder, "tick_messages", run)
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
     table = f"{run}/tables/ticks"
     topic = Topic(path=f"{run}/topics/ticks")
 
@@ -302,10 +336,10 @@ def _run_archive(spark: SparkSession, folder: str, name: str, build) -> DataFram
 
     def start():
         result = build(lambda: _archive_stream(spark, path, schema), catalogue)
-        return [_file_sink(result, out, f"{run}/checkpoints/{name}")]
+        return [file_sink(result, out, f"{run}/checkpoints/{name}")]
 
     run_to_end(start, [feed], [typed_tick_marker(spark)])
-    return spark.read.parquet(out).where(_not_marker())
+    return spark.read.parquet(out).where(not_marker())
 
 
 def stream_window_stats_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,17 +396,17 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_dir(spark, "late-data")
     catalogue = read_catalogue(spark, folder)
-    ticks, feed = _topic_feed(spark, folder, "tick_messages", run, slices=8)
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run, slices=8)
     out = f"{run}/out/stats"
 
     def start():
         stats = stream_window_stats(jobs.tick_stream(spark, ticks), catalogue, with_count=True)
-        return [_file_sink(stats, out, f"{run}/checkpoints/stats")]
+        return [file_sink(stats, out, f"{run}/checkpoints/stats")]
 
     run_to_end(start, [feed], [tick_marker(spark)])
     streamed = (
         spark.read.parquet(out)
-        .where(_not_marker())
+        .where(not_marker())
         .groupBy("window")
         .agg(F.sum("ticks").alias("streamed"), F.count(F.lit(1)).alias("windows_emitted"))
     )
@@ -401,7 +435,7 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
 def load_zscore_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The loader over the z-score topic: one destination per catalogue label present."""
     run = new_run_dir(spark, "loader")
-    zscores, feed = _topic_feed(spark, folder, "zscore_messages", run)
+    zscores, feed = topic_feed(spark, folder, "zscore_messages", run)
     template = f"{run}/collections/zscores/window={{window}}"
     target = Collection(template)
     labels = [w.label for w in DEFAULT_CATALOGUE]
@@ -414,42 +448,19 @@ def load_zscore_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_restart_idempotent(spark: SparkSession, folder: str) -> DataFrame:
-    """The loader restarted on its checkpoint, with one batch delivered twice, then idle-restarted."""
+    """The loader stopped after half the input, its last batch retried, and restarted to the end.
+
+    The record that the last batch was finished is taken away while the loader
+    is stopped, as if it had failed just before writing it.
+    """
     run = new_run_dir(spark, "loader-restart")
-    zscores, feed = _topic_feed(spark, folder, "zscore_messages", run)
-    template = f"{run}/collections/zscores/window={{window}}"
-    target = Collection(template)
-    labels = [w.label for w in DEFAULT_CATALOGUE]
+    zscores, feed = topic_feed(spark, folder, "zscore_messages", run)
+    target = Collection(f"{run}/collections/zscores/window={{window}}")
     checkpoint = f"{run}/checkpoints/loader"
-    cols = ["msg_offset", "timestamp", "symbol", "window", "zscore_price"]
-
-    def start(retry_batch: int | None = None):
-        docs = jobs.zscore_documents(spark, zscores).select(*cols)
 
-        def deliver(batch, batch_id):
-            route_batch(batch, target, labels, batch_id)
-            if batch_id == retry_batch:
-                # The same batch delivered again, as after a failed commit.
-                route_batch(batch, target, labels, batch_id)
-
-        return docs.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).start()
+    def start():
+        return [jobs.start_loader(spark, zscores, target, checkpoint)]
 
-    half = feed.slices // 2
-    feed.publish(0)
-    q = start()
-    try:
-        drive([q], [feed], first=1, last=half - 1)
-    finally:
-        q.stop()
-    q = start(retry_batch=int(q.lastProgress["batchId"]) + 1 if q.lastProgress else 1)
-    try:
-        drive([q], [feed], first=max(half, 1))
-    finally:
-        q.stop()
-    q = start()
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    docs = read_routed(spark, target, labels, cols)
-    return docs.select(*cols)
+    run_to_end(start, [feed], None, stop_after=SLICES // 2 - 1, stopped=lambda: forget_last_batch(spark, checkpoint))
+    cols = ["msg_offset", "timestamp", "symbol", "window", "zscore_price"]
+    return read_routed(spark, target, [w.label for w in DEFAULT_CATALOGUE], cols).select(*cols)

@@ -84,9 +84,16 @@ def write_messages(df: DataFrame, topic: Topic, checkpoint: str, trigger: dict |
 
 
 def show_on_console(df: DataFrame, checkpoint: str, rows: int) -> StreamingQuery:
-    """Start a debugging copy of a stream on the console, rows shown untruncated."""
+    """Start a debugging copy of a stream on the console, rows shown untruncated.
+
+    Binary payload columns are shown as their UTF-8 text.
+    """
+    shown = [
+        F.col(f.name).cast("string").alias(f.name) if f.dataType.typeName() == "binary" else F.col(f.name)
+        for f in df.schema.fields
+    ]
     return (
-        df.writeStream.format("console")
+        df.select(*shown).writeStream.format("console")
         .outputMode("append")
         .option("truncate", "false")
         .option("numRows", rows)
@@ -331,20 +338,3 @@ def topic_sink(topic: Topic) -> BatchSink:
         append_batch_to_topic(batch, topic, batch_id)
 
     return write
-
-
-def console_sink(rows: int) -> BatchSink:
-    """A batch sink printing the first rows of each micro-batch untruncated.
-
-    Binary payload columns are shown as their UTF-8 text.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        shown = [
-            F.col(f.name).cast("string").alias(f.name) if f.dataType.typeName() == "binary" else F.col(f.name)
-            for f in batch.schema.fields
-        ]
-        print(f"-------- batch {batch_id} --------")
-        batch.select(*shown).show(rows, truncate=False)
-
-    return write

@@ -9,8 +9,10 @@ from the caller's options only.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,18 @@ def read_messages(
     starting: str = "earliest",
     fail_on_data_loss: bool = True,
     max_per_trigger: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """A topic as a stream of ``msg_offset, broker_time, value``.
 
     ``starting`` is the caller's choice of first position: ``earliest`` or
-    ``latest`` (or a JSON offset map) for Kafka; folder topics always start
-    at their earliest file.  A restarted query ignores it and resumes from
-    its checkpoint.  ``fail_on_data_loss=False`` lets a job skip
-    offsets the broker has already deleted instead of stopping.
+    ``latest`` (or a JSON offset map for Kafka).  A restarted query resumes
+    from its checkpoint instead.  A folder has no offsets, so ``latest`` skips
+    the files present at the first start; ``checkpoint``, the query's own,
+    says beside which folder to note when that was.
+    ``max_per_trigger`` bounds a micro-batch, in records for Kafka and in
+    files for a folder.  ``fail_on_data_loss=False`` lets a job skip offsets
+    the broker has already deleted instead of stopping.
     """
     if topic.is_kafka:
         reader = (
@@ -64,13 +70,39 @@ def read_messages(
             F.col("timestamp").alias("broker_time"),
             F.col("value"),
         )
-    if starting != "earliest":
-        # A folder has no offsets to skip to: a new stream reads every file present.
-        raise ValueError("a folder topic is always read from its earliest file; use starting='earliest'")
+    if starting not in ("earliest", "latest"):
+        raise ValueError("a folder topic starts at 'earliest' or 'latest'")
     reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.parquet(topic.path)
+    messages = reader.parquet(topic.path)
+    if starting == "earliest":
+        return messages
+    if checkpoint is None:
+        raise ValueError("a folder topic read from 'latest' needs the query's checkpoint")
+    return messages.where(F.expr(_WRITTEN_US) > _first_position(spark, topic, checkpoint)).select(*MESSAGE.fieldNames())
+
+
+# When the file that holds a record was written, in epoch microseconds.
+_WRITTEN_US = "unix_micros(_metadata.file_modification_time)"
+
+
+def _first_position(spark: SparkSession, topic: Topic, checkpoint: str) -> int:
+    """When a folder topic's latest file was written, as of the first start on ``checkpoint``."""
+    noted = f"{checkpoint}-start/{hashlib.sha256(topic.path.encode()).hexdigest()[:16]}"
+    position = spark.read.schema("written_us long")
+    try:
+        row = position.parquet(noted).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        row = None
+    if row is None:
+        present = spark.read.schema(MESSAGE).parquet(topic.path)
+        latest = F.coalesce(F.max(F.expr(_WRITTEN_US)), F.lit(0)).alias("written_us")
+        present.select(latest).write.mode("append").parquet(noted)
+        row = position.parquet(noted).first()
+    return row["written_us"]
 
 
 def read_topic_table(spark: SparkSession, topic: Topic) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Each function builds the job's streaming plan from its sources and starts it
 against caller-supplied sinks and a stable checkpoint location; restarting
-with the same checkpoint resumes offsets and window state.
+with the same checkpoint resumes offsets and window state.  To watch a job,
+give its plan to :func:`tickstats.sources.sinks.show_on_console`, which runs
+as a query of its own.
 """
 
 from __future__ import annotations
@@ -26,12 +28,8 @@ from tickstats.operators.scores import select_windows
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 from tickstats.session import state_partitions as scoped_partitions
 from tickstats.sources.sinks import (
-    BatchSink,
     Collection,
-    console_sink,
-    fan_out,
     route_by_window,
-    topic_sink,
     write_messages,
 )
 from tickstats.sources.topics import Topic, read_messages
@@ -57,25 +55,19 @@ def start_moving_stats(
     stats: Topic,
     checkpoint: str,
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
-    console_rows: int | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
     **reading,
 ) -> StreamingQuery:
     """Start the statistics job: tick topic in, flat statistics messages out.
 
-    The statistics topic and an optional console copy are fed from one
-    checkpoint, each micro-batch computed once.  Without a console copy the
-    topic is written by Spark's exactly-once file sink.  ``state_partitions``
-    fixes the window state's partition count on the first start.  ``reading``
+    A folder topic is written by Spark's exactly-once file sink.
+    ``state_partitions`` fixes the window state's partition count on the first start.  ``reading``
     (``starting``, ``max_per_trigger``) goes to :func:`read_messages`.
     """
-    plan = moving_stats_plan(spark, ticks, catalogue, **reading)
+    plan = moving_stats_plan(spark, ticks, catalogue, checkpoint=checkpoint, **reading)
     with scoped_partitions(spark, state_partitions):
-        if not console_rows:
-            return write_messages(plan, stats, checkpoint, trigger)
-        sinks: dict[str, BatchSink] = {"topic": topic_sink(stats), "console": console_sink(console_rows)}
-        return fan_out(plan, sinks, checkpoint, trigger)
+        return write_messages(plan, stats, checkpoint, trigger)
 
 
 def published_stats_stream(spark: SparkSession, stats: Topic, lateness: str = LATENESS, **reading) -> DataFrame:
@@ -107,7 +99,6 @@ def start_zscores(
     zscores: Topic,
     checkpoint: str,
     catalogue: Iterable[WindowSpec] = DEFAULT_CATALOGUE,
-    console_rows: int | None = None,
     trigger: dict | None = None,
     state_partitions: int | None = None,
     **reading,
@@ -116,11 +107,9 @@ def start_zscores(
 
     Takes the options of :func:`start_moving_stats`; ``reading`` holds for both topics.
     """
-    out = encode_zscores(zscore_plan(spark, ticks, stats, catalogue, **reading))
+    out = encode_zscores(zscore_plan(spark, ticks, stats, catalogue, checkpoint=checkpoint, **reading))
     with scoped_partitions(spark, state_partitions):
-        if not console_rows:
-            return write_messages(out, zscores, checkpoint, trigger)
-        return fan_out(out, {"topic": topic_sink(zscores), "console": console_sink(console_rows)}, checkpoint, trigger)
+        return write_messages(out, zscores, checkpoint, trigger)
 
 
 def zscore_documents(
@@ -150,7 +139,7 @@ def start_loader(
     list, which identify them for idempotent delivery.
     """
     specs = as_specs(catalogue)
-    docs = zscore_documents(spark, zscores, specs, **reading).select(
+    docs = zscore_documents(spark, zscores, specs, checkpoint=checkpoint, **reading).select(
         "msg_offset", "position", "timestamp", "symbol", "window", "zscore_price"
     )
     return route_by_window(docs, target, [w.label for w in specs], checkpoint, trigger)

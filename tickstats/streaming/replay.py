@@ -32,7 +32,7 @@ REPLAY_END_TIME = "2999-01-01 00:00:00"
 
 
 class TopicFeed:
-    """Publishes ``rows`` into ``folder`` in ``order``, one slice per call."""
+    """Publishes ``rows`` into ``folder``, ordered by the numeric expression ``order``, one slice per call."""
 
     def __init__(self, spark: SparkSession, rows: DataFrame, folder: str, order: str, slices: int = 4):
         if slices < 1:
@@ -42,12 +42,12 @@ class TopicFeed:
         self.folder = folder
         self.order = order
         probs = [i / slices for i in range(1, slices)]
-        cuts = rows.approxQuantile(order, probs, 0.001) if probs else []
+        cuts = rows.select(F.expr(order).alias("o")).approxQuantile("o", probs, 0.001) if probs else []
         self.bounds = sorted(set(cuts))
         self.slices = len(self.bounds) + 1
 
     def _slice(self, i: int) -> DataFrame:
-        o = F.col(self.order)
+        o = F.expr(self.order)
         cond = F.lit(True)
         if i > 0:
             cond = cond & (o >= F.lit(self.bounds[i - 1]))
@@ -56,9 +56,9 @@ class TopicFeed:
         return self.rows.where(cond)
 
     def publish(self, i: int) -> None:
-        self._append(self._slice(i), f"slice={i}")
+        self.append(self._slice(i), f"slice={i}")
 
-    def _append(self, rows: DataFrame, name: str) -> None:
+    def append(self, rows: DataFrame, name: str) -> None:
         """Write a slice beside the topic and move it in, so that a running stream sees all of it or nothing."""
         staged = f"{self.folder}-staged/{name}"
         rows.write.parquet(staged)
@@ -70,7 +70,7 @@ class TopicFeed:
 
     def flush(self, marker: DataFrame) -> None:
         """Append the end-of-replay marker rows (same columns as the topic)."""
-        self._append(marker.select(*self.rows.columns), f"slice={self.slices}")
+        self.append(marker.select(*self.rows.columns), f"slice={self.slices}")
 
 
 def tick_marker(spark: SparkSession) -> DataFrame:
@@ -149,12 +149,43 @@ def run_to_end(
     start: Callable[[], Sequence[StreamingQuery]],
     feeds: Sequence[TopicFeed],
     flush: Sequence[DataFrame] | None,
+    stop_after: int | None = None,
+    stopped: Callable[[], None] = lambda: None,
+    start_first: bool = False,
 ) -> None:
-    """Publish the first slice, start the queries, feed the rest, flush and stop."""
-    for f in feeds:
-        f.publish(0)
+    """Publish the first slice, start the queries, feed the rest, flush and stop.
+
+    With ``stop_after`` the queries are stopped once they have taken that
+    slice, ``stopped`` is called, the next slice arrives meanwhile, and the
+    queries start again.  With ``start_first`` the queries start before the
+    first slice, on topics that exist already.
+    """
+    first = 0
+    if not start_first:
+        for f in feeds:
+            f.publish(0)
+        first = 1
+    if stop_after is not None:
+        queries = list(start())
+        try:
+            drive(queries, feeds, first=first, last=stop_after)
+        finally:
+            stop_all(queries)
+        stopped()
+        for f in feeds:
+            if stop_after + 1 < f.slices:
+                f.publish(stop_after + 1)
+        first = stop_after + 2
     queries = list(start())
     try:
-        drive(queries, feeds, first=1, flush=flush)
+        drive(queries, feeds, first=first, flush=flush)
     finally:
         stop_all(queries)
+
+
+def forget_last_batch(spark: SparkSession, checkpoint: str) -> None:
+    """Take back a stopped query's note that its last batch was finished, so that its next start retries it."""
+    commits = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    files = commits.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = [f.getPath() for f in files.listStatus(commits) if f.getPath().getName().isdigit()]
+    files.delete(max(done, key=lambda path: int(path.getName())), False)
