@@ -4,14 +4,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tickstats.operators.stats import multi_window_stats
+from tickstats.operators.stats import multi_window_stats, nest_stats
 from tickstats.operators.scores import score_ticks
 from tickstats.sources.sinks import Collection, read_documents, route_batch, upsert_documents
 from tickstats.sources.topics import Topic
 from tickstats.streaming import jobs
 from tickstats.streaming.join import stream_match, stream_score
 from tickstats.streaming.replay import REPLAY_END
-from tickstats.streaming.stats import stream_window_stats
+from tickstats.streaming.stats import stream_nest_stats, stream_window_stats
 from tests.fixtures import SMALL_TICKS, at, tick_df
 
 SCHEMA = "symbol string, price double, timestamp timestamp"
@@ -220,3 +220,35 @@ def test_catalogue_without_a_coarse_grid_matches_by_label(spark):
         for r in score_ticks(tick_df(spark), catalogue).collect()
     )
     assert streamed == batch and len(batch) > 0
+
+
+def test_exact_matches_of_a_stream_equal_batch(spark):
+    ticks = [(s, p, at(t).replace(tzinfo=None)) for s, p, t in SMALL_TICKS]
+    batches = [ticks, [(REPLAY_END, None, at(7300).replace(tzinfo=None))]]
+    with tempfile.TemporaryDirectory() as tmp:
+        out, _ = _run(spark, batches, lambda s: score_ticks(s(), align="exact"), tmp)
+        streamed = sorted((r.symbol, r.timestamp, r.window, round(r.zscore_price, 6)) for r in out.collect())
+    batch = score_ticks(tick_df(spark), align="exact").collect()
+    assert streamed == sorted((r.symbol, r.timestamp, r.window, round(r.zscore_price, 6)) for r in batch)
+    assert len(streamed) == 4
+
+
+def test_nested_statistics_of_a_stream_equal_batch(spark):
+    ticks = [(s, p, at(t).replace(tzinfo=None)) for s, p, t in SMALL_TICKS]
+    batches = [ticks, [(REPLAY_END, None, at(7300).replace(tzinfo=None))], [(REPLAY_END, None, at(90000).replace(tzinfo=None))]]
+
+    def rows(df):
+        return sorted(
+            (r.symbol, r.timestamp, [(w.window, round(w.avg_price, 6), round(w.std_price, 6)) for w in r.windows])
+            for r in df.collect()
+        )
+
+    with tempfile.TemporaryDirectory() as tmp:
+        out, _ = _run(spark, batches, lambda s: stream_nest_stats(stream_window_stats(s(), keep_event_time=True)), tmp)
+        streamed = rows(out)
+    assert streamed == rows(nest_stats(multi_window_stats(tick_df(spark))))
+
+
+def test_streamed_statistics_read_their_source_once(spark, tmp_path):
+    stats = stream_window_stats(spark.readStream.schema(SCHEMA).parquet(str(tmp_path)))
+    assert stats._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
