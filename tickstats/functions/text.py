@@ -49,9 +49,11 @@ def parse_instant(text: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` is exactly one standard JSON object, else false or null.
 
-    A lenient parse reads the first object and ignores what follows it.  As
-    the one element of a list and the one member of an object, text with more
-    than one value shows.
+    A lenient parse reads the first object and ignores what follows it.  Text
+    with a single pair of braces around it has nothing to follow.  Any other is
+    parsed again as the one element of a list and the one member of an object,
+    where a second value shows.  Likewise only text with a single quote is
+    parsed again to see whether it quotes a value.
     """
     t = _col(text)
     one_value = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & (
@@ -59,7 +61,12 @@ def is_json_object(text: Column | str) -> Column:
     )
     framed = F.ltrim(t).startswith("{") & F.rtrim(t).endswith("}")
     double_quoted = F.from_json(t, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
-    return framed & F.json_object_keys(t).isNotNull() & one_value & double_quoted
+    return (
+        framed
+        & F.json_object_keys(t).isNotNull()
+        & (t.rlike(r"^ *\{[^{}]*\} *$") | one_value)
+        & (~t.contains("'") | double_quoted)
+    )
 
 
 # A number that standard JSON lacks, where a value may stand.
@@ -69,7 +76,8 @@ _BARE_SPECIAL = r"([:\[,]\s*)(?:NaN|[+-]?Infinity|[+-]?INF)(?=\s*[,}\]])"
 def only_object(text: Column | str) -> Column:
     """``text`` where it is one JSON object, in which numbers may be a bare NaN or Infinity; otherwise null."""
     t = _col(text)
-    return F.when(is_json_object(F.regexp_replace(t, _BARE_SPECIAL, "$10")), t)
+    replaced = F.regexp_replace(t, _BARE_SPECIAL, "$10")
+    return F.when(is_json_object(t), t).when((replaced != t) & is_json_object(replaced), t)
 
 
 def json_object(text: Column | str) -> Column:
@@ -80,3 +88,12 @@ def json_object(text: Column | str) -> Column:
     typed parse cannot tell a missing key from a null value.
     """
     return F.from_json(only_object(text), "map<string,string>")
+
+
+def once(**columns: Column) -> Column:
+    """The columns named, to be selected as they are, each computed once for a row.
+
+    Spark copies a column's expression to every filter and column that uses
+    it.  That is dear where the expression parses JSON.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstats import schemas
 from tickstats.functions.encoding import iso_micros, json_bytes
-from tickstats.functions.text import is_json_object, json_object, only_object, parse_instant, parse_price, utf8_text
+from tickstats.functions.text import is_json_object, json_object, once, only_object, parse_instant, parse_price, utf8_text
 
 _ENTRY_FIELDS = ("window", "avg_price", "std_price")
 
@@ -101,13 +101,9 @@ def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -
     missing key, a JSON null or a payload that is not a JSON object gives
     null.  One row per message, repeats included.
     """
-    tick = F.from_json(only_object(utf8_text("value")), schemas.WIRE_TICK)
-    return messages.select(
-        *keep,
-        tick["symbol"].alias("symbol"),
-        tick["price"].alias("price"),
-        tick["timestamp"].alias("timestamp"),
-    )
+    tick = F.from_json(only_object("_text"), schemas.WIRE_TICK)
+    texts = messages.select(*keep, once(_text=utf8_text("value")))
+    return texts.select(*keep, once(_tick=tick)).select(*keep, "_tick.symbol", "_tick.price", "_tick.timestamp")
 
 
 def cast_ticks(wire: DataFrame) -> DataFrame:
@@ -152,12 +148,8 @@ def check_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset", "bro
 
 
 def _parsed_stats(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    text = utf8_text("value")
-    return messages.select(
-        *keep,
-        json_object(text).alias("_members"),
-        F.from_json(text, schemas.STATS_WIRE).alias("_stats"),
-    )
+    texts = messages.select(*keep, once(_text=utf8_text("value")))
+    return texts.select(*keep, once(_members=json_object("_text"), _stats=F.from_json("_text", schemas.STATS_WIRE)))
 
 
 def stats_entries(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
@@ -241,12 +233,8 @@ def decode_zscores(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",))
     a missing or null list is null.  An unparseable message keeps only the
     ``keep`` columns.
     """
-    text = utf8_text("value")
-    parsed = messages.select(
-        *keep,
-        json_object(text).alias("_members"),
-        F.from_json(text, schemas.ZSCORE_WIRE).alias("_z"),
-    )
+    texts = messages.select(*keep, once(_text=utf8_text("value")))
+    parsed = texts.select(*keep, once(_members=json_object("_text"), _z=F.from_json("_text", schemas.ZSCORE_WIRE)))
     ok = F.col("_members").isNotNull()
     z = F.col("_z")
     return parsed.select(

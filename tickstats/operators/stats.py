@@ -52,13 +52,9 @@ def multi_window_stats(
     window end) then serves all lengths, instead of one shuffle per length
     and a union.  Rows of one label do not depend on the other labels.
     ``keep_end_us`` keeps the window end in epoch microseconds as ``_end_us``,
-    the aggregate's own key, so a join on it reuses the aggregate's
-    partitioning instead of shuffling the statistics again.  The scoring
-    plans leave it off: with the statistics behind their own exchange,
-    adaptive execution sees their size at run time and broadcasts them when
-    they are small, which is worth more than the saved shuffle of
-    statistics-sized data.  Given a stream,
-    the stateful form (:func:`stream_window_stats`) is returned instead.
+    the aggregate's own key, so that grouping by it again needs no further
+    shuffle.  Given a stream, the stateful form (:func:`stream_window_stats`)
+    is returned instead.
     """
     if ticks.isStreaming:
         from tickstats.streaming.stats import stream_window_stats

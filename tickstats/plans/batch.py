@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstats.operators import messages as M
 from tickstats.operators.episodes import unusual_episodes
 from tickstats.operators.matching import match_ticks, score_matches
-from tickstats.operators.scores import nest_zscores, score_ticks, select_windows
+from tickstats.operators.scores import nest_tick_scores, score_ticks, select_windows
 from tickstats.operators.stats import (
     multi_window_stats,
     nest_published_stats,
@@ -95,7 +95,7 @@ def archive_nested_stats_messages(spark: SparkSession, folder: str) -> DataFrame
 def _archive_matches(spark: SparkSession, folder: str, align: str) -> DataFrame:
     catalogue = read_catalogue(spark, folder)
     ticks = read_ticks(spark, folder)
-    return match_ticks(ticks, multi_window_stats(ticks, catalogue), catalogue, align)
+    return match_ticks(ticks, multi_window_stats(ticks, catalogue, keep_end_us=True), catalogue, align)
 
 
 def previous_window_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +120,7 @@ def archive_exact_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_nested_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Archive scores nested per tick time and symbol."""
-    catalogue = read_catalogue(spark, folder)
-    return nest_zscores(score_ticks(read_ticks(spark, folder), catalogue, "previous", keep_cell=True), catalogue)
+    return nest_tick_scores(read_ticks(spark, folder), read_catalogue(spark, folder))
 
 
 def archive_zscore_messages(spark: SparkSession, folder: str) -> DataFrame:
