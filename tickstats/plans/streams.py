@@ -37,8 +37,8 @@ from tickstats.streaming.join import stream_match, stream_nest_zscores, stream_s
 from tickstats.streaming.replay import (
     REPLAY_END,
     TopicFeed,
+    copy_before_last_commit,
     drive,
-    forget_last_batch,
     run_to_end,
     stats_marker,
     stop_all,
@@ -132,29 +132,6 @@ def published_figures(spark: SparkSession, stats: Topic) -> DataFrame:
     return decoded.where(not_marker()).select("timestamp", "symbol", "window", "avg_price", "std_price")
 
 
-def moving_stats_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """The statistics job stopped after half the input and restarted from its checkpoint."""
-    run = new_run_dir(spark, "moving-stats-restart")
-    parts = default_state_partitions(spark)
-    catalogue = read_catalogue(spark, folder)
-    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
-    stats = Topic(path=f"{run}/topics/stats")
-    checkpoint = f"{run}/checkpoints/stats"
-    half = feed.slices // 2
-    feed.publish(0)
-    first = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, state_partitions=parts)
-    try:
-        drive([first], [feed], first=1, last=half - 1)
-    finally:
-        first.stop()
-    second = jobs.start_moving_stats(spark, ticks, stats, checkpoint, catalogue, state_partitions=parts)
-    try:
-        drive([second], [feed], first=max(half, 1), flush=[tick_marker(spark)])
-    finally:
-        second.stop()
-    return published_figures(spark, stats)
-
-
 def zscore_job(spark: SparkSession, folder: str) -> DataFrame:
     """The z-score job over the tick topic and the published statistics topic."""
     return _zscore_runs(spark, folder, stop_after=None)
@@ -450,17 +427,20 @@ def load_zscore_documents(spark: SparkSession, folder: str) -> DataFrame:
 def load_restart_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """The loader stopped after half the input, its last batch retried, and restarted to the end.
 
-    The record that the last batch was finished is taken away while the loader
-    is stopped, as if it had failed just before writing it.
+    The loader restarts on its checkpoint as it was before the last batch was
+    noted as finished, as if it had failed just then.
     """
     run = new_run_dir(spark, "loader-restart")
     zscores, feed = topic_feed(spark, folder, "zscore_messages", run)
     target = Collection(f"{run}/collections/zscores/window={{window}}")
-    checkpoint = f"{run}/checkpoints/loader"
+    checkpoints = iter([f"{run}/checkpoints/loader", f"{run}/checkpoints/loader-retried"])
 
     def start():
-        return [jobs.start_loader(spark, zscores, target, checkpoint)]
+        return [jobs.start_loader(spark, zscores, target, next(checkpoints))]
+
+    def stopped():
+        copy_before_last_commit(spark, f"{run}/checkpoints/loader", f"{run}/checkpoints/loader-retried")
 
-    run_to_end(start, [feed], None, stop_after=SLICES // 2 - 1, stopped=lambda: forget_last_batch(spark, checkpoint))
+    run_to_end(start, [feed], None, stop_after=SLICES // 2 - 1, stopped=stopped)
     cols = ["msg_offset", "timestamp", "symbol", "window", "zscore_price"]
     return read_routed(spark, target, [w.label for w in DEFAULT_CATALOGUE], cols).select(*cols)

@@ -183,9 +183,21 @@ def run_to_end(
         stop_all(queries)
 
 
-def forget_last_batch(spark: SparkSession, checkpoint: str) -> None:
-    """Take back a stopped query's note that its last batch was finished, so that its next start retries it."""
-    commits = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
-    files = commits.getFileSystem(spark._jsc.hadoopConfiguration())
-    done = [f.getPath() for f in files.listStatus(commits) if f.getPath().getName().isdigit()]
-    files.delete(max(done, key=lambda path: int(path.getName())), False)
+def copy_before_last_commit(spark: SparkSession, checkpoint: str, copy: str) -> None:
+    """Copy a stopped query's checkpoint as it was just before its last batch was noted as finished.
+
+    A query started on the copy takes that batch again.
+    """
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    conf = spark._jsc.hadoopConfiguration()
+    files = hadoop.Path(checkpoint).getFileSystem(conf)
+
+    def entries(folder: str) -> list[str]:
+        return [f.getPath().getName() for f in files.listStatus(hadoop.Path(folder))]
+
+    commits = sorted((name for name in entries(f"{checkpoint}/commits") if name.isdigit()), key=int)
+    kept = [name for name in entries(checkpoint) if name != "commits"] + [f"commits/{name}" for name in commits[:-1]]
+    files.mkdirs(hadoop.Path(f"{copy}/commits"))
+    for name in kept:
+        source, target = hadoop.Path(f"{checkpoint}/{name}"), hadoop.Path(f"{copy}/{name}")
+        hadoop.FileUtil.copy(files, source, files, target, False, conf)
