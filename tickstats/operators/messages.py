@@ -133,8 +133,9 @@ def check_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset", "bro
     by the rules of :func:`cast_ticks`.  Missing and null fields can't be
     read, nor can any field of a payload that is not one JSON object.
     """
-    named = F.from_json(only_object(utf8_text("value")), "symbol variant")["symbol"]
-    ticks = decode_typed_ticks(messages.withColumn("_kind", F.schema_of_variant(named)), (*keep, "_kind"))
+    named = F.from_json(only_object("_text"), "symbol variant")["symbol"]
+    texts = messages.select("*", once(_text=utf8_text("value")))
+    ticks = decode_typed_ticks(texts.select("*", once(_kind=F.schema_of_variant(named))), (*keep, "_kind"))
     readable = {
         "symbol": F.col("_kind").rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)"),
         "price": F.col("price").isNotNull(),
