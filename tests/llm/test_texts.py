@@ -125,6 +125,30 @@ def test_article_text():
     assert html_text.text_blocks("<article>a<script>never ends") == ["a"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body><div class="site no-sidebar">{}</div>',
+        '<body><div class="has-sidebar"><nav>Home</nav>{}<aside>x</aside></div>',
+        '<body><form method="post"><div>Menu</div>{}</form>',
+        "<html><head><title>t</title><meta charset=utf-8><body>{}",
+        '<div class="sidebar"><p>x</p>{}<div class="related"><article>A teaser, longer than the article</article></div></div>',
+        '<span class="widget">{}</span>',
+        "<nav><a>Home</a><body>{}",
+        '{}<aside><article>A teaser, longer than the article<p>and not closed</aside><footer>x</footer>',
+    ],
+)
+def test_elements_around_an_article_dont_hide_it(page):
+    article = '<article><h2 id="related-work">Related</h2><section id="search">One</section><div class="search-algorithms">two</div></article>'
+    assert html_text.text_blocks(page.format(article)) == ["Related", "One", "two"]
+
+
+def test_pages_without_an_article_keep_their_text():
+    assert html_text.text_blocks("<head><title>t</title><form><div>All of it</div></form>") == ["All of it"]
+    assert html_text.text_blocks("<main>The text itself<aside><article>Teaser</article></aside>, whole</main>") == ["The text itself", ", whole"]
+    assert html_text.text_blocks('<article>a<div class="ad"><script>"<article>b"</script></div>c<p class="ad">d</article>e') == ["a", "c"]
+
+
 def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     rng = random.Random(8)
     menu, own = sentence(rng, 20), [sentence(rng, 30) for _ in range(6)]
