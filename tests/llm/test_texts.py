@@ -7,7 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -182,7 +182,8 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.lists(st.text(st.sampled_from(" \n\t\x1c\x85 'sab1,.é中β²_́<|"), max_size=40), max_size=5))
+@given(st.lists(st.lists(st.sampled_from([*" \n\t\x1c\x85 'sab1,.é中β²_́<|", "<|endoftext|>"]), max_size=40).map("".join), max_size=5))
+@example(["a\n\n<|endoftext|>b"])
 def test_chunks_encode_like_whole_texts(texts):
     encoder = _encoder()
     assert encoder.by_chunk

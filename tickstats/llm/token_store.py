@@ -127,7 +127,8 @@ class Encoder(dict):
 
     A byte-level tokenizer with its usual split pattern never joins words
     across white space, so the ids of a text are those of its chunks in a row.
-    With any other tokenizer whole texts are encoded.
+    Added tokens cut a text before that pattern sees it, so texts that spell one
+    are encoded whole.  With any other tokenizer all texts are.
     """
 
     def __init__(self, file: str):
@@ -136,6 +137,7 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_file(file)
         made = json.loads(self.tokenizer.to_str())
         split = made.get("pre_tokenizer") or {}
+        self.added = [t["content"] for t in made["added_tokens"]]
         self.by_chunk = (
             split.get("type") == "ByteLevel"
             and split.get("use_regex", True)
@@ -162,7 +164,7 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if not self.by_chunk or _SEPARATORS.search(text):
+        if not self.by_chunk or _SEPARATORS.search(text) or any(t in text for t in self.added):
             return self.encode_whole(text)
         return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
 
