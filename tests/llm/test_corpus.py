@@ -154,5 +154,18 @@ def test_languages(spark, odd_docs, no_docs):
     assert found[103].language == "de"  # too short to tell, so its host decides
     kept = language.keep_languages(odd_docs, *args)
     assert kept.columns == odd_docs.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 1, 2, None, 6, 7])
+    assert Counter(r.doc_id for r in kept.collect()) == Counter([1, 1, 2, None, 7])  # 6 declares French
     assert language.keep_languages(no_docs, *args).count() == 0
+
+
+def test_documents_in_other_languages_are_rejected(spark):
+    en = "the river runs past the old mill and under the bridge "
+    de = "der Fluss fließt an der alten Mühle vorbei und unter der Brücke "
+    nl = "de rivier stroomt langs de oude molen en onder de brug door naar de stad "
+    ru = "река течёт мимо старой мельницы и под каменным мостом в город "
+    rows = [(i, (en, de)[i % 2] * 3, ("en", "de")[i % 2], "a.example.org") for i in range(40)]
+    rows += [(100 + i, text, declared, "a.example.org") for i, (text, declared) in enumerate([(nl, None), (nl, "nl"), (ru, None), (ru, "ru-RU")])]
+    rows += [(200, "ok", "nl", None), (201, en, "und", None), (202, en, "nl", None)]
+    found = {r.doc_id: r for r in language.identify_languages(documents(spark, rows), ("en", "de"), F.col("lang"), F.col("source")).collect()}
+    assert {i for i, r in found.items() if not r.accepted} == {100, 101, 102, 103, 200}
+    assert all((r.language is not None) == r.accepted for r in found.values())

@@ -3,7 +3,8 @@
 Three kinds of evidence multiply: how likely the text's character trigrams are
 in each language, what language the markup declares, and which languages the
 document's host carries.  A host with few documents leans on its address
-suffix, and a suffix with few on all documents.
+suffix, and a suffix with few on all documents.  That a text is in none of the
+languages wanted is a hypothesis like each of them, with evidence of its own.
 """
 
 from __future__ import annotations
@@ -22,8 +23,15 @@ from tickstats.llm.common import free_name, map_texts, materialise, portions, ro
 CLASSES = 1 << 15
 # Trigrams of one text aren't independent: a text counts as so many at most.
 MOST_TRIGRAMS = 60
+# When languages are learned, a text's trigrams together weigh as much as so many at most: a long list
+# of numbers or names mustn't make up most of a language.
+MOST_LEARNED = 4000
 # How often markup that declares a language is right.
 DECLARED_RIGHT = 0.9
+# Trigrams of an unknown language are spread more evenly than those known: their probabilities are raised to this power.
+OTHER_EVENNESS = 0.3
+# Declared codes that name no language.
+_NO_LANGUAGE = ("und", "mul", "mis", "zxx")
 # Documents' worth of weight that a host gives its suffix, and a suffix all documents.
 PRIOR_WEIGHT = 20.0
 
@@ -50,6 +58,10 @@ def trigram_classes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.nd
 def learn_trigrams(docs: DataFrame, languages: Sequence[str], declared: Column, text: str = "text") -> np.ndarray:
     """Log-probabilities by language and trigram class, from all documents that declare one of ``languages``.
 
+    The last row stands for any other language: it has the trigrams of all
+    ``languages``, but more evenly.  A text in a known language is likelier in
+    that one, and a text whose trigrams are rare in each is likelier here.
+
     Executors count; a table of ``len(languages) * CLASSES`` counts at most
     comes to the driver.
     """
@@ -62,18 +74,23 @@ def learn_trigrams(docs: DataFrame, languages: Sequence[str], declared: Column,
         for batch in batches:
             for part in portions(batch, 1):
                 classes, _, lengths = trigram_classes(part.column(1).to_pylist())
-                counts += np.bincount(np.repeat(part.column(0).to_numpy() * CLASSES, lengths + 2) + classes, minlength=size)
+                # In thousandths, as whole numbers: their sum is the same in any order.
+                weights = np.ceil(1000 * np.minimum(1, MOST_LEARNED / np.maximum(lengths, 1)))
+                cells = np.repeat(part.column(0).to_numpy() * CLASSES, lengths + 2) + classes
+                counts += np.bincount(cells, np.repeat(weights, lengths + 2), size).astype(np.int64)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], names=["cell", "n"])
 
     counts = np.zeros(size)
     for cell, n in rows.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
-        counts[cell] = n
+        counts[cell] = n / 1000
     counts = counts.reshape(len(languages), CLASSES)
     counts[:, 0] = 0
     # Smoothed by the languages together, so a trigram that one lacks isn't impossible.
     shared = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * CLASSES)
-    logs = np.log((counts + 1000 * shared) / (counts.sum(axis=1, keepdims=True) + 1000))
+    known = (counts + 1000 * shared) / (counts.sum(axis=1, keepdims=True) + 1000)
+    other = shared**OTHER_EVENNESS
+    logs = np.log(np.vstack((known, other / other.sum())))
     logs[:, 0] = 0
     return logs.astype(np.float32)
 
@@ -90,9 +107,11 @@ def identify_languages(
     """``row_key``, the id, ``language``, ``confidence`` and ``accepted`` for each row of ``docs``.
 
     ``declared`` is the language that markup states, such as ``en`` or
-    ``en-GB``; null and unknown ones are no evidence.  ``host`` may be null.
-    A text without letters has no language and isn't accepted; neither is one
-    whose likeliest language has a posterior below ``least_confidence``.
+    ``en-GB``; one that isn't in ``languages`` speaks for another language, and
+    null or what is no language code is no evidence.  ``host`` may be null.
+    A text without letters, or likeliest in another language, has a null
+    ``language`` and isn't accepted; neither is one whose likeliest language has
+    a posterior below ``least_confidence``.
     Between equally likely languages the first in ``languages`` is taken.
     """
     declared = F.lower(F.regexp_extract(F.coalesce(declared.cast("string"), F.lit("")), "^[A-Za-z]+", 0))
@@ -103,26 +122,26 @@ def identify_languages(
         sums = np.stack([np.add.reduceat(log[classes], starts, dtype=np.float64) for log in logs], axis=1)
         sums *= (np.minimum(lengths, MOST_TRIGRAMS) / np.maximum(lengths, 1))[:, None]
         letters = [any(map(str.isalpha, t)) for t in texts]
-        return [pa.array(sums.tolist(), pa.list_(pa.float64())), pa.array(letters)]
+        return [pa.array(sums.tolist(), pa.list_(pa.float64())), pa.array(letters), pa.array(np.minimum(lengths, MOST_TRIGRAMS))]
 
     host = F.lower(F.coalesce(host.cast("string"), F.lit("")))
     keep = {"row_key": row_key(docs), id_column: id_column, "declared": declared, "host": host}
-    read = materialise(map_texts(docs, text, keep, run, "evidence array<double>, letters boolean"))
+    read = materialise(map_texts(docs, text, keep, run, "evidence array<double>, letters boolean, trigrams long"))
     suffix = F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)).otherwise("")
-    priors = _host_priors(read.withColumn("suffix", suffix), len(languages))
+    priors = _host_priors(read.withColumn("suffix", suffix), len(languages) + 1)
 
-    wrong = math.log((1 - DECLARED_RIGHT) / max(len(languages) - 1, 1))
-    known = F.col("declared").isin(*languages)
+    wrong = math.log((1 - DECLARED_RIGHT) / len(languages))
+    wanted = F.col("declared").isin(*languages)
+    code = wanted | (F.length("declared").between(2, 3) & ~F.col("declared").isin(*_NO_LANGUAGE))
+    says = [*[F.col("declared") == name for name in languages], ~wanted]
     scores = [
-        F.col("evidence")[i]
-        + F.when(known, F.when(F.col("declared") == name, math.log(DECLARED_RIGHT)).otherwise(wrong)).otherwise(0.0)
-        + F.log(F.col("prior")[i])
-        for i, name in enumerate(languages)
+        F.col("evidence")[i] + F.when(code, F.when(right, math.log(DECLARED_RIGHT)).otherwise(wrong)).otherwise(0.0) + F.log(F.col("prior")[i])
+        for i, right in enumerate(says)
     ]
     joined = read.join(priors, "host").withColumn("scores", F.array(*scores))
     best = F.array_max("scores")
     total = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s - best))
-    language = F.element_at(F.array(*[F.lit(x) for x in languages]), F.array_position("scores", best).cast("int"))
+    language = F.element_at(F.array(*[F.lit(x) for x in languages], F.lit(None)), F.array_position("scores", best).cast("int"))
     return joined.select(
         "row_key",
         id_column,
@@ -131,19 +150,23 @@ def identify_languages(
     ).withColumn("accepted", F.col("language").isNotNull() & (F.col("confidence") >= least_confidence))
 
 
-def _host_priors(read: DataFrame, languages: int) -> DataFrame:
-    """``host, prior``: each language's share by host, smoothed by its suffix and that by all documents."""
+def _host_priors(read: DataFrame, hypotheses: int) -> DataFrame:
+    """``host, prior``: each hypothesis's share by host, smoothed by its suffix and that by all documents.
+
+    A text votes with the trigrams it counts as, so short ones decide little.
+    """
     best = F.array_position("evidence", F.array_max("evidence"))
-    votes = [F.count_if(F.col("letters") & (best == i + 1)) for i in range(languages)]
+    votes = [F.sum(F.when(F.col("letters") & (best == i + 1), F.col("trigrams")).otherwise(0)) for i in range(hypotheses)]
     hosts = read.groupBy("host", "suffix").agg(F.array(*votes).alias("votes"))
-    summed = F.array(*[F.sum(F.col("votes")[i]) for i in range(languages)])
+    summed = F.array(*[F.sum(F.col("votes")[i]) for i in range(hypotheses)])
     suffixes = hosts.groupBy("suffix").agg(summed.alias("suffix_votes"))
-    everything = [n or 0 for n in suffixes.agg(*[F.sum(F.col("suffix_votes")[i]) for i in range(languages)]).first()]
-    overall = F.array(*[F.lit((n + 1.0) / (sum(everything) + languages)) for n in everything])
+    everything = [n or 0 for n in suffixes.agg(*[F.sum(F.col("suffix_votes")[i]) for i in range(hypotheses)]).first()]
+    overall = F.array(*[F.lit((n + MOST_TRIGRAMS) / (sum(everything) + MOST_TRIGRAMS * hypotheses)) for n in everything])
 
     def smoothed(votes: str, parent: Column) -> Column:
         count = F.aggregate(votes, F.lit(0).cast("long"), lambda a, n: a + n)
-        return F.zip_with(votes, parent, lambda n, p: (n + PRIOR_WEIGHT * p) / (count + PRIOR_WEIGHT))
+        weight = PRIOR_WEIGHT * MOST_TRIGRAMS
+        return F.zip_with(votes, parent, lambda n, p: (n + weight * p) / (count + weight))
 
     suffixes = suffixes.withColumn("suffix_prior", smoothed("suffix_votes", overall))
     return hosts.join(suffixes, "suffix").select("host", smoothed("votes", F.col("suffix_prior")).alias("prior"))
