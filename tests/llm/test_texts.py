@@ -56,6 +56,22 @@ def test_secrets(spark, odd_docs, no_docs):
     assert secrets.find_secrets(odd_docs).count() == odd_docs.count() and secrets.find_secrets(no_docs).count() == 0
 
 
+def test_recall_of_random_keys_by_encoding_and_length(spark):
+    rng = random.Random(3)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    # Made-up keys, drawn for this test, among ten times as many ordinary strings.
+    kinds = [(digits + "abcdef", 20), (digits + "abcdef", 24), (digits + "ABCDEF", 40), (upper + lower + digits + "+/", 20)]
+    keys = [("".join(rng.choices(symbols, k=n)), i) for i, (symbols, n) in enumerate(kinds) for _ in range(100)]
+    names = "customer account number report version update server balance station window middle".split()
+    ordinary = lambda n: "".join(rng.choices(names, k=9))[: n - 2] + str(rng.randint(10, 99))
+    others = [(change(ordinary(n)), -1) for n in (20, 24, 40) for change in (str.lower, str.upper) for _ in range(700)]
+    rows = [(i, text, "en", str(kind)) for i, (text, kind) in enumerate(keys + others)]
+    found = {r.doc_id for r in secrets.find_secrets(documents(spark, rows)).where(F.size("spans") > 0).collect()}
+    recall = [sum(i in found for i, _, _, k in rows if k == str(kind)) / 100 for kind in range(len(kinds))]
+    assert min(recall) >= 0.9, recall
+    assert sum(i >= len(keys) for i in found) <= 0.05 * len(found)
+
+
 def test_few_random_looking_words_are_no_secrets():
     ordinary = ["internationalstandardisation2ofthings", "version-2-of-the-new-release-notes", "img_20240102_holiday_at_the_sea"]
     assert all((secrets.uniformity(t) or 1) > 0.01 for t in ordinary)
