@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstats.llm import decontaminate, html_text, language, mixing, quality, secrets, sharding, simhash, token_store
+from tickstats.llm import decontaminate, fill_in_middle, html_text, language, mixing, nearest, quality, secrets, sharding, simhash, token_store
 from tickstats.session import shared_root
 from tickstats.sources.tables import table_path
 
@@ -87,3 +87,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.find_secrets(_read(spark, folder, "documents"))
     span = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
     return found.withColumn("spans", F.array_join(F.transform("spans", span), ","))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: its form, its cuts, and digests of the result and of the text restored."""
+    path = f"{shared_root(spark)}/frames-{uuid.uuid4().hex}"
+    fill_in_middle.store_frames(_read(spark, folder, "documents"), path, marks=fill_in_middle.MARKS)
+    return fill_in_middle.with_digests(fill_in_middle.fill_in_middle(spark, path)).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every twentieth embedding."""
+    return nearest.nearest_neighbours(_read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, neighbours=20)
