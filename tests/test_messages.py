@@ -138,3 +138,27 @@ def test_restamped_payloads_are_admitted_again(spark):
     again = M.admit_quotes(out)
     assert again.count() == out.count() == admitted.count()
     assert {r.response_id for r in again.collect()} <= set(range(len(BODIES)))
+
+
+def test_white_space_may_stand_around_an_object(spark):
+    """Messages of every kind with line ends and tabs around them, made up for the test, read like those without."""
+    bodies = {
+        "quote": b'{"symbol":"A","price":"1.5","timestamp":"2024-01-01T00:00:00Z"}',
+        "flat": b'{"timestamp":"2024-01-01T00:00:00Z","symbol":"A","window":"30s","avg_price":1.5,"std_price":NaN}',
+        "nested": b'{"timestamp":"2024-01-01T00:00:00Z","symbol":"A","windows":[{"window":"30s","avg_price":1.5,"std_price":0.5}]}',
+        "zscore": b'{"timestamp":"2024-01-01T00:00:00Z","symbol":"A","windows":[{"window":"30s","zscore_price":1.5}]}',
+    }
+    around = [(b"", b""), (b"", b"\n"), (b"\r\n\t ", b""), (b"\t", b" \r\n\n")]
+    readers = {
+        "quote": [lambda m: M.decode_typed_ticks(m, keep=()), lambda m: M.check_ticks(m, keep=()), lambda m: M.admit_quotes(m.selectExpr("string(value) body")).selectExpr("trim(BOTH '\n\r\t ' FROM body)")],
+        "flat": [lambda m: M.decode_stats(m, keep=()), lambda m: M.stats_entries(m, keep=())],
+        "nested": [lambda m: M.decode_stats(m, keep=()), lambda m: M.explode_stats(m)],
+        "zscore": [lambda m: M.decode_zscores(m, keep=())],
+    }
+    for kind, some in readers.items():
+        messages = message_df(spark, [before + bodies[kind] + after for before, after in around])
+        for read in some:
+            rows = [str(r) for r in read(messages).collect()]
+            assert len(rows) == len(around) and len(set(rows)) == 1 and "1.5" in rows[0]
+    broken = message_df(spark, [bodies["quote"] + b"\n{}", b"\n[" + bodies["quote"] + b"]\n", b"\n"])
+    assert all(r.symbol is None for r in M.decode_ticks(broken).collect())

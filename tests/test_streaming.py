@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tickstats.operators.stats import multi_window_stats, nest_stats
 from tickstats.operators.scores import score_ticks
-from tickstats.sources.sinks import Collection, read_documents, route_batch, upsert_documents
-from tickstats.sources.topics import Topic
+from tickstats.sources.sinks import Collection, read_documents, route_batch, upsert_documents, write_messages
+from tickstats.sources.topics import Topic, read_messages
 from tickstats.streaming import jobs
 from tickstats.streaming.join import stream_match, stream_score
 from tickstats.streaming.replay import REPLAY_END
@@ -252,3 +252,62 @@ def test_nested_statistics_of_a_stream_equal_batch(spark):
 def test_streamed_statistics_read_their_source_once(spark, tmp_path):
     stats = stream_window_stats(spark.readStream.schema(SCHEMA).parquet(str(tmp_path)))
     assert stats._jdf.queryExecution().analyzed().toString().count("StreamingRelation") == 1
+
+
+def _payload_topic(spark, folder, files, records=10):
+    """A folder topic with so many files of ``records`` messages each."""
+    for i in range(files):
+        rows = [(i * records + k, at(i), f'{{"n": {i * records + k}}}'.encode()) for k in range(records)]
+        spark.createDataFrame(rows, "msg_offset long, broker_time timestamp, value binary").coalesce(1).write.mode("append").parquet(folder)
+    return Topic(path=folder)
+
+
+def test_a_folder_topic_limits_messages_per_batch(spark):
+    with tempfile.TemporaryDirectory() as tmp:
+        topic = _payload_topic(spark, f"{tmp}/topic", files=7)
+        query = write_messages(read_messages(spark, topic, max_per_trigger=25), Topic(path=f"{tmp}/copy"), f"{tmp}/checkpoint")
+        query.processAllAvailable()
+        sizes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+        query.stop()
+        assert sizes == [20, 20, 20, 10] and spark.read.parquet(f"{tmp}/copy").count() == 70
+
+
+def test_files_as_old_as_the_latest_one_count_if_they_came_later(spark):
+    with tempfile.TemporaryDirectory() as tmp:
+        topic = _payload_topic(spark, f"{tmp}/topic", files=2)
+        start = lambda: write_messages(
+            read_messages(spark, topic, "latest", checkpoint=f"{tmp}/checkpoint"), Topic(path=f"{tmp}/copy"), f"{tmp}/checkpoint"
+        )
+        moment = 1_700_000_000
+        for name in os.listdir(topic.path):
+            os.utime(f"{topic.path}/{name}", (moment, moment))
+        query = start()
+        query.processAllAvailable()
+        query.stop()
+        there = set(os.listdir(topic.path))
+        _payload_topic(spark, topic.path, files=1, records=3)
+        for name in set(os.listdir(topic.path)) - there:
+            os.utime(f"{topic.path}/{name}", (moment, moment))
+        query = start()
+        query.processAllAvailable()
+        query.stop()
+        assert spark.read.parquet(f"{tmp}/copy").count() == 3
+
+
+def test_a_console_copy_shows_whole_messages(spark):
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    bytes_out = spark._jvm.java.io.ByteArrayOutputStream()
+    with tempfile.TemporaryDirectory() as tmp:
+        text = "x" * 300
+        rows = [(i, at(i), text.encode()) for i in range(5)]
+        spark.createDataFrame(rows, "msg_offset long, broker_time timestamp, value binary").write.parquet(f"{tmp}/topic")
+        before = console.out()
+        console.setOutDirect(spark._jvm.java.io.PrintStream(bytes_out))
+        try:
+            query = jobs.show_messages(spark, Topic(path=f"{tmp}/topic"), f"{tmp}/console", rows=3)
+            query.processAllAvailable()
+            query.stop()
+        finally:
+            console.setOutDirect(before)
+    shown = bytes_out.toString()
+    assert shown.count(text) == 3 and "only showing top 3 rows" in shown

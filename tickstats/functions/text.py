@@ -14,6 +14,9 @@ _PRICE_TEXT = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
 _INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
+# White space that JSON allows between its parts.
+_JSON_SPACE = " \t\r\n"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -49,22 +52,23 @@ def parse_instant(text: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` is exactly one standard JSON object, else false or null.
 
-    A lenient parse reads the first object and ignores what follows it.  Text
-    with a single pair of braces around it has nothing to follow.  Any other is
-    parsed again as the one element of a list and the one member of an object,
-    where a second value shows.  Likewise only text with a single quote is
-    parsed again to see whether it quotes a value.
+    Spaces, tabs and line ends may stand around the object.  A lenient parse
+    reads the first object and ignores what follows it.  Text with a single pair
+    of braces around it has nothing to follow.  Any other is parsed again as the
+    one element of a list and the one member of an object, where a second value
+    shows.  Likewise only text with a single quote is parsed again to see whether
+    it quotes a value.
     """
-    t = _col(text)
+    t = F.btrim(_col(text), F.lit(_JSON_SPACE))
     one_value = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & (
         F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}"))) == F.array(F.lit("v"))
     )
-    framed = F.ltrim(t).startswith("{") & F.rtrim(t).endswith("}")
+    framed = t.startswith("{") & t.endswith("}")
     double_quoted = F.from_json(t, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
     return (
         framed
         & F.json_object_keys(t).isNotNull()
-        & (t.rlike(r"^ *\{[^{}]*\} *$") | one_value)
+        & (t.rlike(r"^\{[^{}]*\}$") | one_value)
         & (~t.contains("'") | double_quoted)
     )
 

@@ -153,25 +153,25 @@ def _parsed_stats(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return texts.select(*keep, once(_members=json_object("_text"), _stats=F.from_json("_text", schemas.STATS_WIRE)))
 
 
-def stats_entries(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
+def stats_entries(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",), with_position: bool = False) -> DataFrame:
     """Flat statistics entries from messages of either form.
 
     A message with a ``windows`` member is nested and gives one entry per list
     element (none for an empty or null list); any other JSON object is flat
     and gives one entry; unparseable messages give none.  Values are passed
-    as written: unknown labels, NaN and negative deviations are kept.
+    as written: unknown labels, NaN and negative deviations are kept.  With
+    ``with_position`` the entry's 0-based place in its message is kept as ``position``.
     """
     parsed = _parsed_stats(messages, keep)
     s = F.col("_stats")
     flat = F.array(F.struct(*[s[f].alias(f) for f in _ENTRY_FIELDS]))
     nested = F.map_contains_key(F.col("_members"), "windows")
     entries = F.when(nested, s["windows"]).otherwise(flat)
-    return parsed.where(F.col("_members").isNotNull()).select(
-        *keep,
-        parse_instant(s["timestamp"]).alias("timestamp"),
-        s["symbol"].alias("symbol"),
-        F.inline(entries),
-    )
+    columns = (*keep, parse_instant(s["timestamp"]).alias("timestamp"), s["symbol"].alias("symbol"))
+    known = parsed.where(F.col("_members").isNotNull())
+    if with_position:
+        return known.select(*columns, F.posexplode(entries).alias("position", "_e")).select("*", "_e.*").drop("_e")
+    return known.select(*columns, F.inline(entries))
 
 
 def decode_stats(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:

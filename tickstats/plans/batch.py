@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstats.operators import messages as M
+from tickstats.operators.candles import price_candles
 from tickstats.operators.episodes import unusual_episodes
 from tickstats.operators.matching import match_ticks, score_matches
+from tickstats.operators.peers import price_peers
 from tickstats.operators.scores import nest_tick_scores, score_ticks, select_windows
 from tickstats.operators.stats import (
     multi_window_stats,
@@ -60,6 +62,12 @@ def topic_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     return multi_window_stats(ticks, read_catalogue(spark, folder))
 
 
+def topic_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Price bars of every catalogue label from the tick topic, however late its ticks."""
+    ticks = M.decode_typed_ticks(read_table(spark, folder, "tick_messages", MESSAGE_COLUMNS))
+    return price_candles(ticks, read_catalogue(spark, folder))
+
+
 # ------------------------------------------------------------ archive statistics
 
 
@@ -133,6 +141,11 @@ def archive_unusual_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return unusual_episodes(archive_scores(spark, folder))
 
 
+def archive_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten symbols whose archived price moves most like each symbol's own, hour by hour."""
+    return price_peers(read_ticks(spark, folder))
+
+
 # ------------------------------------------------------------ published statistics
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickstats.operators.messages import (
     cast_ticks,
@@ -46,6 +47,7 @@ from tickstats.streaming.replay import (
     typed_tick_marker,
 )
 from tickstats.streaming.stats import stream_nest_stats, stream_window_stats
+from tickstats.streaming.upkeep import read_score_board, start_score_board, start_unique_ticks
 
 SLICES = 4
 
@@ -118,15 +120,22 @@ def _moving_stats_runs(spark: SparkSession, folder: str, stop_after: int | None)
     stats = Topic(path=f"{run}/topics/stats")
 
     def start():
-        return [jobs.start_moving_stats(
+        job = jobs.start_moving_stats(
             spark, ticks, stats, f"{run}/checkpoints/stats", catalogue,
             state_partitions=default_state_partitions(spark),
-        )]
+        )
+        return [job, _watched(job, stats, f"{run}/checkpoints/console")]
 
     run_to_end(start, [feed], [tick_marker(spark)], stop_after)
     return published_figures(spark, stats)
 
 
+def _watched(job: StreamingQuery, published: Topic, checkpoint: str) -> StreamingQuery:
+    """A console copy of a job's messages, a few of each batch; the job has made their folder by its first batch."""
+    job.processAllAvailable()
+    return jobs.show_messages(SparkSession.active(), published, checkpoint, rows=3)
+
+
 def published_figures(spark: SparkSession, stats: Topic) -> DataFrame:
     decoded = decode_stats(read_topic_table(spark, stats), keep=())
     return decoded.where(not_marker()).select("timestamp", "symbol", "window", "avg_price", "std_price")
@@ -150,10 +159,11 @@ def _zscore_runs(spark: SparkSession, folder: str, stop_after: int | None) -> Da
     zscores = Topic(path=f"{run}/topics/zscores")
 
     def start():
-        return [jobs.start_zscores(
+        job = jobs.start_zscores(
             spark, ticks, stats, zscores, f"{run}/checkpoints/zscores", DEFAULT_CATALOGUE,
             state_partitions=default_state_partitions(spark),
-        )]
+        )
+        return [job, _watched(job, zscores, f"{run}/checkpoints/console")]
 
     run_to_end(start, feeds, [tick_marker(spark), stats_marker(spark)], stop_after)
     decoded = decode_zscores(read_topic_table(spark, zscores), keep=())
@@ -302,6 +312,30 @@ def fan_out_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return from_folder.unionByName(from_topic)
 
 
+def republished_unique_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """The tick topic republished with every tick once; the job is stopped and restarted on the way."""
+    run = new_run_dir(spark, "unique-ticks")
+    ticks, feed = topic_feed(spark, folder, "tick_messages", run)
+    clean = Topic(path=f"{run}/topics/clean")
+    run_to_end(lambda: [start_unique_ticks(spark, ticks, clean, f"{run}/checkpoints/clean")], [feed], None, stop_after=SLICES // 2 - 1)
+    return read_topic_table(spark, clean)
+
+
+def latest_score_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's newest z-score per label, kept up to date while the z-score topic arrives."""
+    run = new_run_dir(spark, "score-board")
+    zscores, feed = topic_feed(spark, folder, "zscore_messages", run)
+    board = f"{run}/tables/board"
+
+    def start():
+        return [start_score_board(
+            spark, zscores, board, f"{run}/checkpoints/board", DEFAULT_CATALOGUE, state_partitions=default_state_partitions(spark)
+        )]
+
+    run_to_end(start, [feed], None)
+    return read_score_board(spark, board)
+
+
 # ------------------------------------------------------------ stateful operators on the archive
 
 
@@ -425,22 +459,29 @@ def load_zscore_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_restart_idempotent(spark: SparkSession, folder: str) -> DataFrame:
-    """The loader stopped after half the input, its last batch retried, and restarted to the end.
+    """The loader stopped after half the input, its last batch retried, restarted to the end, and started once more.
 
     The loader restarts on its checkpoint as it was before the last batch was
-    noted as finished, as if it had failed just then.
+    noted as finished, as if it had failed just then.  The last start finds
+    nothing new and adds nothing.
     """
     run = new_run_dir(spark, "loader-restart")
     zscores, feed = topic_feed(spark, folder, "zscore_messages", run)
     target = Collection(f"{run}/collections/zscores/window={{window}}")
-    checkpoints = iter([f"{run}/checkpoints/loader", f"{run}/checkpoints/loader-retried"])
+    first, retried = f"{run}/checkpoints/loader", f"{run}/checkpoints/loader-retried"
+    checkpoints = iter([first, retried, retried])
 
     def start():
         return [jobs.start_loader(spark, zscores, target, next(checkpoints))]
 
     def stopped():
-        copy_before_last_commit(spark, f"{run}/checkpoints/loader", f"{run}/checkpoints/loader-retried")
+        copy_before_last_commit(spark, first, retried)
 
     run_to_end(start, [feed], None, stop_after=SLICES // 2 - 1, stopped=stopped)
+    again = start()
+    try:
+        again[0].processAllAvailable()
+    finally:
+        stop_all(again)
     cols = ["msg_offset", "timestamp", "symbol", "window", "zscore_price"]
     return read_routed(spark, target, [w.label for w in DEFAULT_CATALOGUE], cols).select(*cols)

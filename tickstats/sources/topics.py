@@ -50,9 +50,10 @@ def read_messages(
     ``latest`` (or a JSON offset map for Kafka).  A restarted query resumes
     from its checkpoint instead.  A folder has no offsets, so ``latest`` skips
     the files present at the first start; ``checkpoint``, the query's own,
-    says beside which folder to note when that was.
-    ``max_per_trigger`` bounds a micro-batch, in records for Kafka and in
-    files for a folder.  ``fail_on_data_loss=False`` lets a job skip offsets
+    says beside which folder to note them.
+    ``max_per_trigger`` bounds the records of a micro-batch.  A folder's files
+    are taken whole: as many as hold so many records at the size of the
+    largest one present, but always one.  ``fail_on_data_loss=False`` lets a job skip offsets
     the broker has already deleted instead of stopping.
     """
     if topic.is_kafka:
@@ -74,23 +75,39 @@ def read_messages(
         raise ValueError("a folder topic starts at 'earliest' or 'latest'")
     reader = spark.readStream.schema(MESSAGE).option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
     if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+        reader = reader.option("maxFilesPerTrigger", _files_within(spark, topic, max_per_trigger))
     messages = reader.parquet(topic.path)
     if starting == "earliest":
         return messages
     if checkpoint is None:
         raise ValueError("a folder topic read from 'latest' needs the query's checkpoint")
-    return messages.where(F.expr(_WRITTEN_US) > _first_position(spark, topic, checkpoint)).select(*MESSAGE.fieldNames())
+    written_us, files = _first_position(spark, topic, checkpoint)
+    later = F.expr(_WRITTEN_US) > written_us
+    # Storage may keep times in whole seconds, so a file as old as the latest one counts unless it was there.
+    beside = (F.expr(_WRITTEN_US) == written_us) & ~F.expr(_FILE).isin(files)
+    return messages.where(later | beside).select(*MESSAGE.fieldNames())
 
 
-# When the file that holds a record was written, in epoch microseconds.
+# When the file that holds a record was written, in epoch microseconds, and which it is.
 _WRITTEN_US = "unix_micros(_metadata.file_modification_time)"
+_FILE = "_metadata.file_path"
 
 
-def _first_position(spark: SparkSession, topic: Topic, checkpoint: str) -> int:
-    """When a folder topic's latest file was written, as of the first start on ``checkpoint``."""
+def _present(spark: SparkSession, topic: Topic) -> DataFrame:
+    """``file, written_us, records`` of every file a folder topic has."""
+    records = spark.read.schema(MESSAGE).parquet(topic.path)
+    return records.groupBy(F.expr(_FILE).alias("file"), F.expr(_WRITTEN_US).alias("written_us")).agg(F.count("*").alias("records"))
+
+
+def _files_within(spark: SparkSession, topic: Topic, records: int) -> int:
+    largest = _present(spark, topic).agg(F.max("records")).first()[0] or 1
+    return max(1, records // largest)
+
+
+def _first_position(spark: SparkSession, topic: Topic, checkpoint: str) -> tuple[int, list[str]]:
+    """When a folder topic's latest files were written and which they are, as of the first start on ``checkpoint``."""
     noted = f"{checkpoint}-start/{hashlib.sha256(topic.path.encode()).hexdigest()[:16]}"
-    position = spark.read.schema("written_us long")
+    position = spark.read.schema("written_us long, files array<string>")
     try:
         row = position.parquet(noted).first()
     except AnalysisException as error:
@@ -98,11 +115,10 @@ def _first_position(spark: SparkSession, topic: Topic, checkpoint: str) -> int:
             raise
         row = None
     if row is None:
-        present = spark.read.schema(MESSAGE).parquet(topic.path)
-        latest = F.coalesce(F.max(F.expr(_WRITTEN_US)), F.lit(0)).alias("written_us")
-        present.select(latest).write.mode("append").parquet(noted)
+        latest = _present(spark, topic).groupBy("written_us").agg(F.collect_list("file").alias("files")).orderBy(F.desc("written_us"))
+        latest.limit(1).write.mode("append").parquet(noted)
         row = position.parquet(noted).first()
-    return row["written_us"]
+    return (row["written_us"], row["files"]) if row else (0, [])
 
 
 def read_topic_table(spark: SparkSession, topic: Topic) -> DataFrame:

@@ -3,8 +3,7 @@
 Each function builds the job's streaming plan from its sources and starts it
 against caller-supplied sinks and a stable checkpoint location; restarting
 with the same checkpoint resumes offsets and window state.  To watch a job,
-give its plan to :func:`tickstats.sources.sinks.show_on_console`, which runs
-as a query of its own.
+start :func:`show_messages` on the topic that it publishes to.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from tickstats.session import state_partitions as scoped_partitions
 from tickstats.sources.sinks import (
     Collection,
     route_by_window,
+    show_on_console,
     write_messages,
 )
 from tickstats.sources.topics import Topic, read_messages
@@ -70,6 +70,16 @@ def start_moving_stats(
         return write_messages(plan, stats, checkpoint, trigger)
 
 
+def show_messages(spark: SparkSession, topic: Topic, checkpoint: str, rows: int = 20, **reading) -> StreamingQuery:
+    """Start a console copy of what a job publishes to ``topic``, for debugging.
+
+    It is a query of its own with its own ``checkpoint``, so it neither repeats
+    the job's work nor holds it up.  ``rows`` messages of each micro-batch are
+    shown, untruncated.  A folder topic must have been written to before.
+    """
+    return show_on_console(read_messages(spark, topic, **{"fail_on_data_loss": False} | reading), checkpoint, rows)
+
+
 def published_stats_stream(spark: SparkSession, stats: Topic, lateness: str = LATENESS, **reading) -> DataFrame:
     """Statistics entries from a statistics topic (flat or nested), watermarked on the window end."""
     entries = stats_entries(read_messages(spark, stats, **{"fail_on_data_loss": False} | reading), keep=())

@@ -3,7 +3,8 @@
 A topic that already exists as a table (an export of a Kafka topic, or an
 archive) is replayed into a folder topic the way a broker would have
 received it: slices in offset order, each slice appended as new files and
-processed as its own micro-batch before the next arrives.  Slice bounds come
+processed as its own micro-batch before the next arrives.  A slice holds a
+bounded number of rows, so a larger table gives more slices.  Slice bounds come
 from approximate quantiles of the order column, so slices are even without
 sorting the table; each slice is written by a parallel job that reads only its
 offset range.
@@ -29,10 +30,15 @@ from tickstats.functions.encoding import json_bytes
 REPLAY_END = "\u0000end-of-replay"
 # Event time of the marker: past any real tick by far more than the longest window.
 REPLAY_END_TIME = "2999-01-01 00:00:00"
+# Rows in a slice at most, about.
+SLICE_ROWS = 5_000_000
 
 
 class TopicFeed:
-    """Publishes ``rows`` into ``folder``, ordered by the numeric expression ``order``, one slice per call."""
+    """Publishes ``rows`` into ``folder``, ordered by the numeric expression ``order``, one slice per call.
+
+    There are at least ``slices``, and more if they would hold over ``SLICE_ROWS`` rows.
+    """
 
     def __init__(self, spark: SparkSession, rows: DataFrame, folder: str, order: str, slices: int = 4):
         if slices < 1:
@@ -41,8 +47,9 @@ class TopicFeed:
         self.rows = rows
         self.folder = folder
         self.order = order
+        slices = max(slices, -(-rows.count() // SLICE_ROWS))
         probs = [i / slices for i in range(1, slices)]
-        cuts = rows.select(F.expr(order).alias("o")).approxQuantile("o", probs, 0.001) if probs else []
+        cuts = rows.select(F.expr(order).alias("o")).approxQuantile("o", probs, min(0.001, 0.1 / slices)) if probs else []
         self.bounds = sorted(set(cuts))
         self.slices = len(self.bounds) + 1
 
