@@ -82,8 +82,9 @@ def test_shards_are_even_and_stable(spark, odd_docs, no_docs):
     assert placed.columns == [*odd_docs.columns, "_slot", "shard"] and placed.count() == odd_docs.count()
     assert placed.groupBy("doc_id").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
     assert sharding.assign_shards(no_docs, names).count() == 0
-    with pytest.raises(ValueError):
-        sharding.slot_table(spark, ["a", "a"])
+    for wrong in ((["a", "a"], 11), (["a", "b"], 12)):  # a repeated name, and slots that aren't a prime
+        with pytest.raises(ValueError):
+            sharding.slot_table(spark, *wrong)
 
 
 def test_slots_go_to_shards_in_turn():
@@ -169,3 +170,15 @@ def test_documents_in_other_languages_are_rejected(spark):
     found = {r.doc_id: r for r in language.identify_languages(documents(spark, rows), ("en", "de"), F.col("lang"), F.col("source")).collect()}
     assert {i for i, r in found.items() if not r.accepted} == {100, 101, 102, 103, 200}
     assert all((r.language is not None) == r.accepted for r in found.values())
+
+
+def test_languages_that_no_document_declares(spark):
+    en = "the river runs past the old mill and under the bridge "
+    de = "der Fluss fließt an der alten Mühle vorbei und unter der Brücke "
+    args = (("en", "de"), F.col("lang"), F.col("source"))
+    rows = [(i, (en, de)[i % 2] * 3, "en" if i % 2 == 0 else None, None) for i in range(40)]
+    found = language.identify_languages(documents(spark, rows), *args).collect()
+    assert {r.doc_id for r in found if r.language == "en" and r.accepted} == set(range(0, 40, 2))
+    assert all(r.language is None for r in found if r.doc_id % 2)
+    none = language.identify_languages(documents(spark, [(i, t, None, s) for i, t, _, s in rows]), *args).collect()
+    assert len(none) == 40 and not any(r.language or r.accepted for r in none)

@@ -3,7 +3,7 @@
 import os
 import random
 import re
-import zlib
+import time
 
 import numpy as np
 import pytest
@@ -30,12 +30,76 @@ def test_leaks_survive_substitutions(spark, odd_docs, no_docs):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = documents(spark, rows)
     found = {(r.doc_id, r.item_id): r.overlap for r in decontaminate.find_leaks(docs, benchmark).collect()}
-    assert found == {(i, i): 25 for i in range(10)} | {(15, 15): 12, (15, 16): 12}
+    assert found == {(i, i): 25 for i in range(10)} | {(i, 20): 4 for i in range(10, 15)} | {(15, 15): 12, (15, 16): 12}
     kept = decontaminate.drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(10, 15))
     assert decontaminate.drop_leaks(odd_docs, benchmark).count() == odd_docs.count()
     assert decontaminate.drop_leaks(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
     assert decontaminate.find_leaks(no_docs, benchmark).count() == 0
+    assert decontaminate.drop_leaks(docs, benchmark, least_overlap=4).count() == 0
+
+
+def test_masks_fit_whatever_two_of_ten_words_are_replaced():
+    used = [{i for i, c in enumerate(m) if c == "1"} for m in decontaminate.MASKS]
+    placed = [{i + k for i in m} for m in used for k in range(10 - max(m))]
+    assert all(any(not {a, b} & p for p in placed) for a in range(10) for b in range(a))
+
+
+def longest_overlap(words, item):
+    """By brute force, over every alignment and run."""
+    best = 0
+    for shift in range(-len(item), len(words)):
+        pairs = [(i, item[i] == words[i + shift]) for i in range(len(item)) if 0 <= i + shift < len(words)]
+        for a in range(len(pairs)):
+            for b in range(a + 1, len(pairs) + 1):
+                agree = sum(same for _, same in pairs[a:b])
+                whole = b - a == len(item)
+                good = agree >= 0.8 * (b - a) and (whole or (b - a >= 10 and pairs[a][1] and pairs[b - 1][1]))
+                if good and (len(item) >= 10 or agree == b - a == len(item)):
+                    best = max(best, b - a)
+    return best
+
+
+def test_leaks_by_brute_force_at_every_length_and_share(spark):
+    """Made-up items with up to a fifth of their words replaced, at random places."""
+    rng = random.Random(7)
+    items, rows = [], []
+    for length in (3, 9, 10, 12, 16, 25):
+        for share in (0.0, 0.1, 0.2):
+            for _ in range(12):
+                item = sentence(rng, length).split()
+                changed = list(item)
+                for i in rng.sample(range(length), int(share * length)):
+                    changed[i] = sentence(rng, 1)
+                items.append((len(items), " ".join(item)))
+                rows.append((len(rows), " ".join([sentence(rng, 15), *changed, sentence(rng, 15)]), "en", "a"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = documents(spark, rows)
+    found = {(r.doc_id, r.item_id): r.overlap for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    expected = {(i, i): n for i in range(len(rows)) if (n := longest_overlap(rows[i][1].split(), items[i][1].split()))}
+    assert len(expected) > 150 and set(found) <= set(expected)
+    assert sum(found.get(k) == n for k, n in expected.items()) >= 0.99 * len(expected)
+    kept = {r.doc_id for r in decontaminate.drop_leaks(docs, benchmark, least_overlap=1).collect()}
+    assert kept == {i for i, *_ in rows} - {i for i, _ in found}
+
+
+def test_leaks_in_scripts_without_spaces_and_with_long_dashes(spark):
+    items = ["河水流过古老的磨坊，从石桥下进入城里。", "แม่น้ำไหลผ่านโรงสีเก่าและใต้สะพานหิน", "the old mill \u2014 and the bridge\u00a0of stone by the river bank"]
+    rows = [(0, "他说：" + items[0] + "然后走了。", "zh", "a"), (1, items[1], "th", "a"), (2, items[2].replace(" \u2014", ",").replace("\u00a0", " "), "en", "a")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(documents(spark, rows), benchmark).collect()}
+    assert found == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_a_line_common_to_items_and_documents_doesnt_multiply(spark):
+    rng = random.Random(9)
+    line = sentence(rng, 12)
+    benchmark = spark.createDataFrame([(i, f"{line} {sentence(rng, 15)}") for i in range(300)], "item_id long, text string")
+    docs = documents(spark, [(i, f"{sentence(rng, 15)} {line}", "en", "a") for i in range(300)])
+    search = decontaminate._Search(docs, benchmark, "doc_id", "item_id", "text")
+    one_each = search.posted.groupBy("seed").agg(F.min(F.struct("item", "at")).alias("one")).select("seed", "one.*")
+    assert search.verified(search.places, one_each).count() <= 300 * 12
+    assert decontaminate.drop_leaks(docs, benchmark).count() == 0
 
 
 def test_secrets(spark, odd_docs, no_docs):
@@ -110,8 +174,9 @@ def test_quality_learns_from_labels(spark, odd_docs):
     model = quality.fit(quality.document_statistics(documents(spark, rows), {"label": F.col("doc_id") % 2}))
     scores = [r.score for r in quality.score(quality.document_statistics(odd_docs, {"doc_id": "doc_id"}), model).collect()]
     assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
-    with pytest.raises(ValueError):
-        quality.fit(quality.document_statistics(odd_docs, {"label": F.lit(1)}))
+    for docs, known in ((odd_docs, labels.limit(0)), (odd_docs.limit(0), labels)):  # nothing to learn from
+        found = quality.score_quality(docs, known, F.lit(False)).collect()
+        assert len(found) == docs.count() and all(r.score == 0.5 for r in found)
 
 
 def test_discriminant_is_the_log_density_ratio(spark):
@@ -141,6 +206,20 @@ def test_article_text():
     assert html_text.text_blocks("<article>a<script>never ends") == ["a"]
 
 
+def test_markup_in_attribute_values_is_no_markup():
+    page = """<article><p title="The hidden cost of rent">one <a title='display: none > "x"'>two</a><p data-x=it's>three
+    <math><mi>x</mi></math> four<p aria-hidden="true">gone<p style="color:red;display : none">gone<p hidden>gone<p>five</article>"""
+    assert html_text.text_blocks(page) == ["one two", "three x four", "five"]
+    assert html_text.text_blocks('<article><p title="never closed>one<p>two</article>') == ["one", "two"]
+
+
+@pytest.mark.parametrize("piece", ["<a x ", "<a x=' ", "<!x ", "<nav>", "<select>", "<article>", "<p>a<nav><title>", "<!--", '<a b=">', "</", "<p class="])
+def test_broken_pages_take_linear_time(piece):
+    started = time.process_time()
+    html_text.text_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 10
+
+
 @pytest.mark.parametrize(
     "page",
     [
@@ -226,3 +305,13 @@ def test_store_round_trip(spark, odd_docs, no_docs, tmp_path):
         at += len(ids)
     token_store.write_tokens(no_docs, f"{path}-empty", TOKENIZER, end_id=2)
     assert token_store.read_tokens(spark, f"{path}-empty").count() == 0
+
+
+def test_store_keeps_the_order_of_files(spark, odd_docs, tmp_path):
+    mixed = f"file://{tmp_path}/mixed"
+    odd_docs.repartition(3).write.parquet(mixed)
+    names = spark.read.parquet(mixed).select("text", F.col("_metadata.file_name").alias("f"), F.col("_metadata.row_index").alias("i")).collect()
+    token_store.write_tokens(spark.read.parquet(mixed), f"file://{tmp_path}/kept", TOKENIZER, end_id=2, as_stored=True)
+    found = token_store.read_tokens(spark, f"file://{tmp_path}/kept").orderBy("start").collect()
+    expected = [_encoder().encode(r.text or "") + b"\2\0\0\0" for r in sorted(names, key=lambda r: (r.f, r.i))]
+    assert [bytes(r.ids) for r in found] == expected

@@ -26,13 +26,13 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def row_key(df: DataFrame) -> Column:
-    """A 64-bit key of a row's content, never null; only repeated rows share it."""
+    """A 128-bit key of a row's content, never null; only repeated rows share it."""
     columns = []
     for f in df.schema.fields:
         column = F.col(f"`{f.name}`")
         hashed = F.to_json(F.struct(column)) if "map<" in f.dataType.simpleString() else column
         columns += [hashed, column.isNull()]  # a hash passes over nulls
-    return F.xxhash64(*columns)
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -26,6 +26,8 @@ MOST_TRIGRAMS = 60
 # When languages are learned, a text's trigrams together weigh as much as so many at most: a long list
 # of numbers or names mustn't make up most of a language.
 MOST_LEARNED = 4000
+# The log-probability of every trigram in a language without a text to learn from.
+UNLEARNED = -100.0
 # How often markup that declares a language is right.
 DECLARED_RIGHT = 0.9
 # Trigrams of an unknown language are spread more evenly than those known: their probabilities are raised to this power.
@@ -58,7 +60,8 @@ def trigram_classes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.nd
 def learn_trigrams(docs: DataFrame, languages: Sequence[str], declared: Column, text: str = "text") -> np.ndarray:
     """Log-probabilities by language and trigram class, from all documents that declare one of ``languages``.
 
-    The last row stands for any other language: it has the trigrams of all
+    A language that no document declares can't be learned, so it is never
+    likely.  The last row stands for any other language: it has the trigrams of all
     ``languages``, but more evenly.  A text in a known language is likelier in
     that one, and a text whose trigrams are rare in each is likelier here.
 
@@ -91,6 +94,7 @@ def learn_trigrams(docs: DataFrame, languages: Sequence[str], declared: Column,
     known = (counts + 1000 * shared) / (counts.sum(axis=1, keepdims=True) + 1000)
     other = shared**OTHER_EVENNESS
     logs = np.log(np.vstack((known, other / other.sum())))
+    logs[:-1][counts.sum(axis=1) == 0] = UNLEARNED
     logs[:, 0] = 0
     return logs.astype(np.float32)
 
@@ -109,7 +113,9 @@ def identify_languages(
     ``declared`` is the language that markup states, such as ``en`` or
     ``en-GB``; one that isn't in ``languages`` speaks for another language, and
     null or what is no language code is no evidence.  ``host`` may be null.
-    A text without letters, or likeliest in another language, has a null
+    Languages are learned from the documents that declare them; one that none
+    declares is never found, and if none declares any, all texts count as in
+    another language.  A text without letters, or likeliest in another language, has a null
     ``language`` and isn't accepted; neither is one whose likeliest language has
     a posterior below ``least_confidence``.
     Between equally likely languages the first in ``languages`` is taken.

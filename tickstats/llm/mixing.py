@@ -117,10 +117,8 @@ def mix(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:
     Takes the options of :func:`plan_mix`.  Documents without words take
     nothing from a budget; they are kept where their source's queue reaches them.
     """
-    key, ends, end = (free_name(docs, n) for n in ("row_key", "finishes", "finish"))
-    # Repeated rows share a key: their copies are gathered, and the row is read once.
-    plan = plan_mix(docs, weights, **options).groupBy(F.col("row_key").alias(key)).agg(
-        F.flatten(F.collect_list("finishes")).alias(ends)
-    )
-    once = docs.withColumn(key, row_key(docs)).join(plan.where(F.size(ends) > 0), key).dropDuplicates([key])
-    return once.withColumn(end, F.explode(ends)).orderBy(end, key).select(*[F.col(f"`{c}`") for c in docs.columns])
+    key, end = (free_name(docs, n) for n in ("row_key", "finish"))
+    finishes = plan_mix(docs, weights, **options).select(F.col("row_key").alias(key), F.explode("finishes").alias(end))
+    # Repeated rows share a key: one of them is read for all copies taken.
+    once = docs.withColumn(key, row_key(docs)).dropDuplicates([key])
+    return once.join(finishes, key).orderBy(end, key).select(*[F.col(f"`{c}`") for c in docs.columns])

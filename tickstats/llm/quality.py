@@ -76,14 +76,14 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant:
     """Fit to rows of ``features`` and ``label`` (0 or 1; others are left out).
 
     Spark sums the moments over all rows; only those sums come to the driver.
-    Raises ValueError unless both labels occur.
+    Unless both labels occur, nothing can be learned and every score is 0.5.
     """
     d = len(FEATURES)
     x = [F.col("features")[i] for i in range(d)]
     sums = [F.sum(a) for a in x] + [F.sum(x[i] * x[j]) for i in range(d) for j in range(i, d)]
     rows = {r[0]: r for r in labelled.where("label in (0, 1)").groupBy("label").agg(F.count("*"), *sums).collect()}
     if len(rows) < 2:
-        raise ValueError("both labels are needed to fit a discriminant")
+        return Discriminant(np.zeros((2, d)), np.zeros((2, d, d)), np.zeros(2))
     counts = np.array([rows[k][1] for k in (0, 1)], float)
     means = np.array([rows[k][2 : 2 + d] for k in (0, 1)]) / counts[:, None]
     moments = np.zeros((2, d, d))

@@ -46,10 +46,10 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def stored_tokens(docs: DataFrame) -> DataFrame:
-    """``docs`` written as token ids to a new store in the shared folder, and read back."""
+def stored_tokens(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` written as token ids to a new store in the shared folder, and read back; takes options of :func:`token_store.write_tokens`."""
     path = f"{shared_root(docs.sparkSession)}/tokens-{uuid.uuid4().hex}"
-    token_store.write_tokens(docs, path, tokenizer_file(), END_OF_DOCUMENT)
+    token_store.write_tokens(docs, path, tokenizer_file(), END_OF_DOCUMENT, **options)
     return token_store.read_tokens(docs.sparkSession, path, values={"ids_crc32": F.crc32("ids")})
 
 

@@ -9,6 +9,7 @@ many slots, and when a shard is added or removed few keys move that need not.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ def slot_table(spark: SparkSession, shards: Sequence[str], slots: int = SLOTS) -
     """
     if not shards or len(set(shards)) < len(shards) or len(shards) > slots:
         raise ValueError("shards need distinct names, at least one and at most one for each slot")
+    if slots < 2 or any(slots % i == 0 for i in range(2, isqrt(slots) + 1)):
+        raise ValueError("the number of slots must be a prime, or a shard may never reach a free one")
     # One row for each configured shard comes to the driver.
     named = spark.sql("SELECT explode(:names) AS shard", args={"names": F.array(*[F.lit(s) for s in shards])})
     hashes = named.select(

@@ -178,48 +178,64 @@ def encoder_of(file: str) -> Encoder:
 # ---------------------------------------------------------------- store
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text: str = "text") -> None:
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text: str = "text", as_stored: bool = False
+) -> None:
     """Encode every text, append ``end_id`` to each, and write a store in ascending id order.
 
     ``tokenizer`` is a file that every executor can read.  A null text counts
     as empty, a null id comes first, and documents with equal ids follow the
-    order of their texts.  ``path`` must not exist yet.
+    order of their texts.  With ``as_stored``, documents read from one folder of
+    files keep the order that they have there, by file name and place in the
+    file, and aren't sorted again.  ``path`` must not exist yet.
     """
-    ordered = (
-        docs.select(F.col(id_column).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-        .repartitionByRange(F.col("doc"))
-        .sortWithinPartitions("doc", F.xxhash64("text"))
-        .select(F.spark_partition_id().alias("part"), "doc", "text")
-    )
+    columns = [F.col(id_column).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")]
+    if as_stored:
+        ordered = docs.select(F.col("_metadata.file_name").alias("part"), F.col("_metadata.row_index").alias("place"), *columns)
+    else:
+        # Partitions are numbered in ascending order of ids, and so are the rows of each.
+        sorted_docs = docs.select(*columns).repartitionByRange(F.col("doc")).sortWithinPartitions("doc", F.xxhash64("text"))
+        part = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
+        ordered = sorted_docs.select(part.alias("part"), F.monotonically_increasing_id().alias("place"), "doc", "text")
     kind = ordered.schema["doc"].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, run = encoder_of(tokenizer), 0
+        encoder = encoder_of(tokenizer)
         docs_in: list[pa.Array] = []
         ids: list[bytes] = []
+        part, first, after = None, 0, -1  # the row being gathered: its file, its first place and the one after its last
 
         def row() -> pa.RecordBatch:
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
             lists = [pa.ListArray.from_arrays([0, len(sizes)], x) for x in (pa.concat_arrays(docs_in), pa.array(sizes))]
             payload = pack(np.frombuffer(b"".join(ids), "<u4"))
             return pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([run], pa.int64()), *lists, pa.array([payload], pa.binary())],
+                [pa.array([part], pa.string()), pa.array([first], pa.int64()), *lists, pa.array([payload], pa.binary())],
                 names=["part", "run", "docs", "sizes", "payload"],
             )
 
         for batch in batches:
-            for some in portions(batch, 2):
-                part = some.column(0)[0].as_py()
-                docs_in.append(some.column(1))
-                ids += [encoder.encode(x) + end for x in some.column(2).to_pylist()]
-                if sum(map(len, ids)) >= 4 * ROW_IDS:
-                    yield row()
-                    docs_in, ids, run = [], [], run + 1
+            for some in portions(batch, 3):
+                places = some.column(1).to_numpy()
+                files = some.column(0)
+                # A task may read pieces of several files; each row of the store has documents of one piece.
+                changes = (np.flatnonzero(np.diff(places) != 1) + 1).tolist()
+                names = files.dictionary_encode().indices.to_numpy()
+                changes = sorted({*changes, *(np.flatnonzero(np.diff(names)) + 1).tolist()})
+                for start, stop in zip([0, *changes], [*changes, len(places)]):
+                    if ids and (files[start].as_py() != part or places[start] != after or sum(map(len, ids)) >= 4 * ROW_IDS):
+                        yield row()
+                        docs_in, ids = [], []
+                    if not ids:
+                        part, first = files[start].as_py(), int(places[start])
+                    docs_in.append(some.column(2).slice(start, stop - start))
+                    ids += [encoder.encode(x) + end for x in some.column(3).slice(start, stop - start).to_pylist()]
+                    after = int(places[stop - 1]) + 1
         if ids:
             yield row()
 
-    schema = f"part int, run long, docs array<{kind}>, sizes array<long>, payload binary"
+    schema = f"part string, run long, docs array<{kind}>, sizes array<long>, payload binary"
     ordered.mapInArrow(encode, schema).write.parquet(path)
 
 
@@ -259,7 +275,7 @@ def read_tokens(spark: SparkSession, path: str, id_column: str = "doc_id", value
                     names=["part", "run", "doc", "at", "n_tokens", "ids"],
                 )
 
-    schema = f"part int, run long, doc {kind}, at long, n_tokens long, ids binary"
+    schema = f"part string, run long, doc {kind}, at long, n_tokens long, ids binary"
     documents = store.select("part", "run", "docs", "sizes", "payload").mapInArrow(decode, schema).withColumns(values)
     return documents.join(starts, ["part", "run"]).select(
         F.col("doc").alias(id_column), (F.col("part_start") + F.col("run_start") + F.col("at")).alias("start"), "n_tokens", *values
