@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Position, length and checksum of each document's token ids in the store written."""
-    return queries.stored_tokens(docs)
+    """Position, length and checksum of each document's token ids in the store written, in the order of the mix."""
+    return queries.stored_tokens(docs, as_stored=True)
 
 
 STAGES = [
