@@ -207,6 +207,7 @@ def test_article_text():
 
 
 def test_markup_in_attribute_values_is_no_markup():
+    # Made up for the test, with the faults that real pages have.
     page = """<article><p title="The hidden cost of rent">one <a title='display: none > "x"'>two</a><p data-x=it's>three
     <math><mi>x</mi></math> four<p aria-hidden="true">gone<p style="color:red;display : none">gone<p hidden>gone<p>five</article>"""
     assert html_text.text_blocks(page) == ["one two", "three x four", "five"]
@@ -215,6 +216,7 @@ def test_markup_in_attribute_values_is_no_markup():
 
 @pytest.mark.parametrize("piece", ["<a x ", "<a x=' ", "<!x ", "<nav>", "<select>", "<article>", "<p>a<nav><title>", "<!--", '<a b=">', "</", "<p class="])
 def test_broken_pages_take_linear_time(piece):
+    """Pages made up for the test: a megabyte of markup that never ends."""
     started = time.process_time()
     html_text.text_blocks(piece * (1_000_000 // len(piece)))
     assert time.process_time() - started < 10

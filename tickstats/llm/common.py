@@ -32,7 +32,7 @@ def row_key(df: DataFrame) -> Column:
         column = F.col(f"`{f.name}`")
         hashed = F.to_json(F.struct(column)) if "map<" in f.dataType.simpleString() else column
         columns += [hashed, column.isNull()]  # a hash passes over nulls
-    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+    return F.concat_ws("-", F.hex(F.xxhash64(*columns)), F.hex(F.xxhash64(F.lit(1), *columns)))
 
 
 def free_name(df: DataFrame, name: str) -> str:
