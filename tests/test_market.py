@@ -11,6 +11,7 @@ from tests.fixtures import at
 from tickstats.operators.candles import price_candles
 from tickstats.operators.messages import decode_typed_ticks
 from tickstats.operators.peers import price_peers
+from tickstats.operators.shifts import level_shifts
 from tickstats.plans import batch
 from tickstats.schemas import DEFAULT_CATALOGUE
 from tickstats.sources.tables import read_table, read_ticks
@@ -85,6 +86,40 @@ def test_peers_by_brute_force(spark, sf001, monkeypatch):
         assert {(r.peer.encode(), r.hours) for r in rows} == {(p, n) for _, p, n in expected[symbol]}
 
 
+def expected_shifts(prices, history, slack, threshold):
+    """The sums computed step by step; ``prices`` has one for each window in a row."""
+    found = []
+    for direction in (1, -1):
+        gathered, start, first, last, peak = 0.0, None, None, None, 0.0
+        for i, price in enumerate(prices):
+            before = prices[max(0, i - history) : i]
+            if len(before) < 12 or np.std(before) == 0:
+                continue
+            gathered = max(0.0, gathered + direction * (price - np.mean(before)) / np.std(before, ddof=1) - slack)
+            if gathered > 0:
+                start, last, peak = (i if start is None else start), i, max(peak, gathered)
+                first = i if first is None and gathered > threshold else first
+            if gathered == 0 or i == len(prices) - 1:
+                found += [(direction, start, first, last, round(peak, 6))] if first is not None else []
+                start, first, last, peak = None, None, None, 0.0
+    return sorted(found)
+
+
+def test_level_shifts_by_brute_force(spark):
+    rng = np.random.default_rng(4)
+    prices = rng.normal(100, 1, 400)
+    prices[150:] += 8
+    prices[300:] -= 12
+    prices[50] = 112  # a single odd price is no shift
+    rows = [("A", float(p), at(i * 300 + 10)) for i, p in enumerate(prices)] + [("B", 5.0, at(i * 300)) for i in range(60)]
+    found = level_shifts(spark.createDataFrame(rows, "symbol string, price double, timestamp timestamp"), history=60, threshold=20.0)
+    place = lambda c: ((F.unix_seconds(c) - int(at(0).timestamp())) / 300 - 1).cast("int")
+    got = found.select("symbol", "direction", place("start_time"), place("found_time"), place("end_time"), F.round("peak", 6)).collect()
+    expected = expected_shifts(prices, 60, 1.0, 20.0)
+    assert sorted(tuple(r)[1:] for r in got) == expected and {r.symbol for r in got} == {"A"}
+    assert [d for d, *_ in expected] == [-1, 1] and {s for _, s, *_ in expected} == {150, 300}
+
+
 def test_scaled_prices_have_the_same_peers(spark):
     rng = np.random.default_rng(3)
     steps = rng.normal(size=(4, 40)).cumsum(axis=1)

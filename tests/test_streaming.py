@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tickstats.operators.stats import multi_window_stats, nest_stats
 from tickstats.operators.scores import score_ticks
+from tickstats.operators.sessions import trading_sessions
 from tickstats.sources.sinks import Collection, read_documents, route_batch, upsert_documents, write_messages
 from tickstats.sources.topics import Topic, read_messages
 from tickstats.streaming import jobs
@@ -311,3 +312,14 @@ def test_a_console_copy_shows_whole_messages(spark):
             console.setOutDirect(before)
     shown = bytes_out.toString()
     assert shown.count(text) == 3 and "only showing top 3 rows" in shown
+
+
+def test_streamed_sessions_equal_batch_sessions(spark):
+    rows = [(s, float(t % 7), at(t).replace(tzinfo=None)) for s in ("A", "B", None) for t in (0, 30, 59, 119, 240, 241, 299, 360, 500)]
+    ordered = [sorted(rows, key=lambda r: r[2])[i : i + 9] for i in range(0, 27, 9)]
+    end = [(REPLAY_END, 0.0, at(9000).replace(tzinfo=None)), (REPLAY_END, 0.0, at(18000).replace(tzinfo=None))]
+    expected = trading_sessions(spark.createDataFrame(rows, SCHEMA), gap=60).collect()
+    assert sorted(r.ticks for r in expected if r.symbol == "A") == [1, 1, 3, 4]
+    with tempfile.TemporaryDirectory() as tmp:
+        out, _ = _run(spark, [*ordered, end[:1], end[1:]], lambda s: trading_sessions(s(), gap=60), tmp)
+        assert sorted(map(str, out.collect())) == sorted(map(str, expected))

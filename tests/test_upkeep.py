@@ -38,6 +38,7 @@ def test_republished_ticks_by_brute_force(spark, data_dir):
 
 
 def test_copies_in_and_before_a_batch(spark):
+    """Messages made up for the test, some of them no ticks."""
     tick = lambda n: f'{{"symbol":"A","price":"{n}","timestamp":"2024-01-01T00:00:00Z"}}'.encode()
     rows = message_df(spark, [tick(1), tick(2), tick(1), b"error", b"error", None, None, tick(2) + b" "])
     later = rows.where("msg_offset >= 2")
@@ -59,6 +60,7 @@ def test_score_board_by_brute_force(spark, odd):
 
 
 def test_audit_names_every_kind_of_fault(spark):
+    """A topic made up for the test, with figures changed, left out and added."""
     ticks = tick_df(spark)
     due = multi_window_stats(ticks)
     kept = due.where("NOT (symbol = 'B' AND window = '1m')")

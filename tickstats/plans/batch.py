@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstats.operators import messages as M
 from tickstats.operators.candles import price_candles
 from tickstats.operators.episodes import unusual_episodes
-from tickstats.operators.matching import match_ticks, score_matches
+from tickstats.operators.matching import carry_stats, match_ticks, score_matches
 from tickstats.operators.peers import price_peers
+from tickstats.operators.robust import robust_scores
 from tickstats.operators.scores import nest_tick_scores, score_ticks, select_windows
+from tickstats.operators.sessions import trading_sessions
+from tickstats.operators.shifts import level_shifts
+from tickstats.operators.sliding import sliding_stats
 from tickstats.operators.stats import (
     multi_window_stats,
     nest_published_stats,
@@ -97,6 +101,17 @@ def archive_nested_stats_messages(spark: SparkSession, folder: str) -> DataFrame
     return M.encode_nested_stats(archive_nested_stats(spark, folder))
 
 
+def archive_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive statistics of windows that end every five minutes, for the labels of whole five minutes."""
+    catalogue = [w for w in read_catalogue(spark, folder) if w.seconds % 300 == 0]
+    return sliding_stats(read_ticks(spark, folder), catalogue, slide=300)
+
+
+def archive_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """When each archived symbol was traded without a break of half an hour."""
+    return trading_sessions(read_ticks(spark, folder), gap=1800)
+
+
 # ------------------------------------------------------------ matching and scores
 
 
@@ -121,6 +136,18 @@ def archive_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_ticks(read_ticks(spark, folder), read_catalogue(spark, folder), "previous")
 
 
+def archive_carried_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived tick scored against the last window of each label, before its own, that has ticks."""
+    catalogue, ticks = read_catalogue(spark, folder), read_ticks(spark, folder)
+    stats = carry_stats(multi_window_stats(ticks, catalogue, keep_end_us=True), catalogue)
+    return score_matches(match_ticks(ticks, stats, catalogue))
+
+
+def archive_robust_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archived tick scored against the median and median deviation of each label's previous window."""
+    return robust_scores(read_ticks(spark, folder), read_catalogue(spark, folder))
+
+
 def archive_exact_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Only ticks on a window end, scored against the window ending there."""
     return score_ticks(read_ticks(spark, folder), read_catalogue(spark, folder), "exact")
@@ -141,6 +168,11 @@ def archive_unusual_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return unusual_episodes(archive_scores(spark, folder))
 
 
+def archive_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each archived symbol's price moved to another level and stayed there."""
+    return level_shifts(read_ticks(spark, folder))
+
+
 def archive_peers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten symbols whose archived price moves most like each symbol's own, hour by hour."""
     return price_peers(read_ticks(spark, folder))
