@@ -12,6 +12,7 @@ from tickstats.functions.text import (
     json_object,
     parse_instant,
     parse_price,
+    json_text,
     utf8_text,
 )
 
@@ -25,6 +26,7 @@ __all__ = [
     "parse_instant",
     "parse_price",
     "price_std",
+    "json_text",
     "utf8_text",
     "window_end",
     "zscore",

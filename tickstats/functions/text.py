@@ -27,6 +27,11 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def json_text(value: Column | str) -> Column:
+    """A binary or text payload as a string without the white space that may stand around JSON."""
+    return F.btrim(utf8_text(value), F.lit(_JSON_SPACE))
+
+
 def parse_price(text: Column | str) -> Column:
     """Price text to double.
 
@@ -52,14 +57,14 @@ def parse_instant(text: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when ``text`` is exactly one standard JSON object, else false or null.
 
-    Spaces, tabs and line ends may stand around the object.  A lenient parse
+    ``text`` comes from :func:`json_text`, which trims it.  A lenient parse
     reads the first object and ignores what follows it.  Text with a single pair
     of braces around it has nothing to follow.  Any other is parsed again as the
     one element of a list and the one member of an object, where a second value
     shows.  Likewise only text with a single quote is parsed again to see whether
     it quotes a value.
     """
-    t = F.btrim(_col(text), F.lit(_JSON_SPACE))
+    t = _col(text)
     one_value = (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1) & (
         F.json_object_keys(F.concat(F.lit('{"v":'), t, F.lit("}"))) == F.array(F.lit("v"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickstats import schemas
 from tickstats.functions.encoding import iso_micros, json_bytes
-from tickstats.functions.text import is_json_object, json_object, once, only_object, parse_instant, parse_price, utf8_text
+from tickstats.functions.text import is_json_object, json_object, json_text, once, only_object, parse_instant, parse_price
 
 _ENTRY_FIELDS = ("window", "avg_price", "std_price")
 
@@ -26,7 +26,7 @@ def admit_quotes(quotes: DataFrame, body: str = "body") -> DataFrame:
     Presence decides: a null price or an odd symbol passes; the HTTP status is
     not consulted.  Empty, HTML, truncated and error bodies are dropped.
     """
-    text = F.col(body)
+    text = json_text(body)
     keys = F.json_object_keys(text)
     admitted = (
         is_json_object(text)
@@ -102,7 +102,7 @@ def decode_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -
     null.  One row per message, repeats included.
     """
     tick = F.from_json(only_object("_text"), schemas.WIRE_TICK)
-    texts = messages.select(*keep, once(_text=utf8_text("value")))
+    texts = messages.select(*keep, once(_text=json_text("value")))
     return texts.select(*keep, once(_tick=tick)).select(*keep, "_tick.symbol", "_tick.price", "_tick.timestamp")
 
 
@@ -134,7 +134,7 @@ def check_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset", "bro
     read, nor can any field of a payload that is not one JSON object.
     """
     named = F.from_json(only_object("_text"), "symbol variant")["symbol"]
-    texts = messages.select("*", once(_text=utf8_text("value")))
+    texts = messages.select("*", once(_text=json_text("value")))
     ticks = decode_typed_ticks(texts.select("*", once(_kind=F.schema_of_variant(named))), (*keep, "_kind"))
     readable = {
         "symbol": F.col("_kind").rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)"),
@@ -149,7 +149,7 @@ def check_ticks(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset", "bro
 
 
 def _parsed_stats(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    texts = messages.select(*keep, once(_text=utf8_text("value")))
+    texts = messages.select(*keep, once(_text=json_text("value")))
     return texts.select(*keep, once(_members=json_object("_text"), _stats=F.from_json("_text", schemas.STATS_WIRE)))
 
 
@@ -234,7 +234,7 @@ def decode_zscores(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",))
     a missing or null list is null.  An unparseable message keeps only the
     ``keep`` columns.
     """
-    texts = messages.select(*keep, once(_text=utf8_text("value")))
+    texts = messages.select(*keep, once(_text=json_text("value")))
     parsed = texts.select(*keep, once(_members=json_object("_text"), _z=F.from_json("_text", schemas.ZSCORE_WIRE)))
     ok = F.col("_members").isNotNull()
     z = F.col("_z")

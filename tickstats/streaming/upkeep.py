@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstats.functions.text import once, only_object, parse_instant, utf8_text
+from tickstats.functions.text import json_text, once, only_object, parse_instant
 from tickstats.operators.messages import decode_zscores, explode_zscores
 from tickstats.operators.scores import select_windows
 from tickstats.schemas import DEFAULT_CATALOGUE, MESSAGE, WindowSpec
@@ -24,7 +24,7 @@ from tickstats.sources.topics import Topic, read_messages
 def _identity(messages: DataFrame) -> DataFrame:
     """``messages`` with ``_tick``, the same for copies: a payload with a readable time says which tick it is, else its offset does."""
     timed = F.from_json(only_object("_text"), "timestamp string")["timestamp"]
-    texts = messages.select("*", once(_text=utf8_text("value"))).select(*messages.columns, once(_time=timed))
+    texts = messages.select("*", once(_text=json_text("value"))).select(*messages.columns, once(_time=timed))
     tick = F.when(parse_instant("_time").isNotNull(), F.sha2("value", 256)).otherwise(F.concat(F.lit("at "), F.col("msg_offset").cast("string")))
     return texts.withColumn("_tick", tick).drop("_time")
 
