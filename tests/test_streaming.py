@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tickstats.operators.stats import multi_window_stats, nest_stats
 from tickstats.operators.scores import score_ticks
 from tickstats.operators.sessions import trading_sessions
-from tickstats.sources.sinks import Collection, read_documents, route_batch, upsert_documents, write_messages
+from tickstats.sources.sinks import Collection, read_documents, route_batch, show_on_console, upsert_documents, write_messages
 from tickstats.sources.topics import Topic, read_messages
 from tickstats.streaming import jobs
 from tickstats.streaming.join import stream_match, stream_score
@@ -314,6 +314,17 @@ def test_a_console_copy_shows_whole_messages(spark):
     assert shown.count(text) == 3 and "only showing top 3 rows" in shown
 
 
+def test_a_console_copy_reads_no_more_than_it_shows(spark):
+    with tempfile.TemporaryDirectory() as tmp:
+        spark.range(0, 8000, 1, 1).write.parquet(f"{tmp}/numbers")
+        numbers = spark.readStream.schema("id long").parquet(f"{tmp}/numbers")
+        checked = numbers.select(F.when(F.col("id") < 4000, F.col("id")).otherwise(F.raise_error(F.lit("read"))).alias("id"))
+        query = show_on_console(checked, f"{tmp}/console", rows=3)
+        query.processAllAvailable()
+        query.stop()
+        assert query.exception() is None
+
+
 def test_streamed_sessions_equal_batch_sessions(spark):
     rows = [(s, float(t % 7), at(t).replace(tzinfo=None)) for s in ("A", "B", None) for t in (0, 30, 59, 119, 240, 241, 299, 360, 500)]
     ordered = [sorted(rows, key=lambda r: r[2])[i : i + 9] for i in range(0, 27, 9)]
