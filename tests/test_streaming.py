@@ -4,12 +4,14 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tickstats.operators.matching import match_ticks
 from tickstats.operators.stats import multi_window_stats, nest_stats
 from tickstats.operators.scores import score_ticks
 from tickstats.operators.sessions import trading_sessions
+from tickstats.schemas import WindowSpec
 from tickstats.sources.sinks import Collection, read_documents, route_batch, show_on_console, upsert_documents, write_messages
 from tickstats.sources.topics import Topic, read_messages
-from tickstats.streaming import jobs
+from tickstats.streaming import jobs, replay
 from tickstats.streaming.join import stream_match, stream_score
 from tickstats.streaming.replay import REPLAY_END
 from tickstats.streaming.stats import stream_nest_stats, stream_window_stats
@@ -325,6 +327,44 @@ def test_a_console_copy_reads_no_more_than_it_shows(spark):
         assert query.exception() is None
 
 
+def test_join_state_holds_an_hours_statistics_a_few_times(spark):
+    # Ticks 20 minutes apart: each has a window of its own for every label up to 15 minutes.
+    rows = [("A", float(t % 7), at(t).replace(tzinfo=None)) for t in range(0, 36_000, 1200)]
+    with tempfile.TemporaryDirectory() as tmp:
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp}/ticks")
+        ticks = spark.readStream.schema(SCHEMA).parquet(f"{tmp}/ticks")
+        stats = multi_window_stats(spark.createDataFrame(rows, SCHEMA)).withColumn("event_time", F.col("timestamp"))
+        stats.write.parquet(f"{tmp}/stats")
+        stats = spark.readStream.schema(stats.schema).parquet(f"{tmp}/stats").withWatermark("event_time", "10 seconds")
+        query = stream_match(ticks, stats).writeStream.format("noop").option("checkpointLocation", f"{tmp}/checkpoint").start()
+        query.processAllAvailable()
+        query.stop()
+        held = max(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"])
+    assert 30 < held < 30 * 35
+
+
+def test_matching_by_cells_equals_batch_matching(spark):
+    lengths = [WindowSpec("a", 30), WindowSpec("b", 45), WindowSpec("c", 100), WindowSpec("d", 420)]
+    ticks = spark.createDataFrame([(s, float(t % 11), at(t).replace(tzinfo=None)) for s in "AB" for t in range(0, 2000, 13 + ord(s) % 3)], SCHEMA)
+    stats = multi_window_stats(ticks, lengths)
+    # An entry published for a time at which no such window ends.
+    astray = stats.where("window = 'd'").withColumn("timestamp", F.expr("timestamp + INTERVAL 30 SECONDS"))
+    published = stats.unionByName(astray)
+    for align in ("previous", "exact"):
+        streamed = stream_match(ticks, published, lengths, align, stats_time="timestamp").collect()
+        assert sorted(map(str, streamed)) == sorted(map(str, match_ticks(ticks, published, lengths, align).select(
+            "timestamp", "symbol", "price", "window", "avg_price", "std_price").collect()))
+
+
+def test_a_slice_from_one_file_is_read_by_many_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(replay, "FILE_ROWS", 100)
+    rows = spark.range(0, 1000, 1, 1)
+    feed = replay.TopicFeed(spark, rows, f"{tmp_path}/topic", "id", slices=2)
+    feed.publish(0)
+    files = spark.read.parquet(f"{tmp_path}/topic").groupBy(F.input_file_name()).count().collect()
+    assert len(files) >= 5 and max(f["count"] for f in files) <= 100
+
+
 def test_streamed_sessions_equal_batch_sessions(spark):
     rows = [(s, float(t % 7), at(t).replace(tzinfo=None)) for s in ("A", "B", None) for t in (0, 30, 59, 119, 240, 241, 299, 360, 500)]
     ordered = [sorted(rows, key=lambda r: r[2])[i : i + 9] for i in range(0, 27, 9)]

@@ -1,15 +1,17 @@
 """Stream-stream matching of ticks with window statistics, scoring and nesting.
 
-Every window boundary lies on the grid of the greatest common divisor ``g``
-of the window lengths (30 s by default).  The tick side is keyed once by
-(symbol, ``g``-cell); each statistics row is fanned out to the cells its
-window serves as "previous window" -- the ``d/g`` cells of ``[end, end+d)``,
-at most 120 for an hour -- so a tick meets every label's statistics through
-one equality on (symbol, cell).  Compared with keying ticks by (symbol,
-label, window end), tick state is six times smaller and the largest state key
-is one symbol's 30-second cell instead of its whole hour, which matters
-because streaming state cannot be re-split at run time the way adaptive
-execution splits a skewed batch join.
+Time is cut into cells of a middling catalogue length (5 minutes by default).
+The tick side is keyed once by (symbol, cell); each statistics row goes to the
+cells its window serves as "previous window", those of ``[end, end+d)``: one
+for a short window, 12 for an hour.  A tick looks through the statistics of its
+cell, 19 at most by default, for those of the window before its own.  Finer
+cells would repeat long windows' statistics more often, coarser ones would give
+each tick more of them to look through; state and work stay near the number of
+ticks and windows this way, for quiet symbols too.  Keying ticks by (symbol,
+label, window end) would hold each of them once per label, and the largest
+state key would be one symbol's whole hour, which matters because streaming
+state cannot be re-split at run time the way adaptive execution splits a skewed
+batch join.
 
 Besides the equality keys the join states an event-time range -- the tick is
 at or after the window end and within the longest window of it -- so Spark
@@ -31,10 +33,12 @@ from tickstats.operators.catalogue import (
     finest_grain_micros,
     label_seconds,
     longest_seconds,
+    middle_micros,
 )
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 from tickstats.streaming.stats import LATENESS, with_lateness
 
+
 def stream_match(
     ticks: DataFrame,
     stats: DataFrame,
@@ -54,7 +58,7 @@ def stream_match(
     if align not in ("previous", "exact"):
         raise ValueError(f"align must be 'previous' or 'exact', not {align!r}")
     specs = as_specs(catalogue)
-    g = finest_grain_micros(specs)
+    cell = middle_micros(specs)
     horizon = f"INTERVAL {longest_seconds(specs)} SECONDS"
     t = with_lateness(
         ticks.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()), lateness
@@ -62,20 +66,24 @@ def stream_match(
         F.col("symbol").alias("t_symbol"),
         "price",
         F.col("timestamp").alias("t_time"),
-        floor_micros("timestamp", g).alias("t_cell"),
+        floor_micros("timestamp", cell).alias("t_cell"),
     )
     if align == "exact":
-        # Only ticks on the g-grid can sit on a window boundary.
-        t = t.where(F.unix_micros("t_time") == F.col("t_cell"))
+        # Every window boundary is on this grid.
+        t = t.where(F.pmod(F.unix_micros("t_time"), F.lit(finest_grain_micros(specs))) == 0)
     length_us = label_seconds(F.col("window"), specs) * F.lit(1_000_000)
     end_us = F.unix_micros("timestamp")
-    served = F.sequence(end_us, end_us + length_us - F.lit(g), F.lit(g))
+    until = F.timestamp_micros(end_us + length_us)
+    last = F.timestamp_micros(end_us + length_us - F.lit(1))
+    served = F.sequence(floor_micros("timestamp", cell), floor_micros(last, cell), F.lit(cell))
+    # An end off its label's grid is no window's; labels outside the catalogue have no length.
     s = stats.where(
-        F.col("symbol").isNotNull() & F.col("timestamp").isNotNull() & length_us.isNotNull()
+        F.col("symbol").isNotNull() & F.col("timestamp").isNotNull() & (F.pmod(end_us, length_us) == 0)
     ).select(
         F.col("symbol").alias("s_symbol"),
         F.col("window").alias("s_window"),
         F.col("timestamp").alias("s_end"),
+        until.alias("s_until"),
         F.col(stats_time).alias("s_time"),
         "avg_price",
         "std_price",
@@ -84,6 +92,8 @@ def stream_match(
     cond = (
         (F.col("t_symbol") == F.col("s_symbol"))
         & (F.col("t_cell") == F.col("s_cell"))
+        & (F.col("t_time") >= F.col("s_end"))
+        & (F.col("t_time") < F.col("s_until"))
         & (F.col("t_time") >= F.col("s_time"))
         & (F.col("t_time") <= F.col("s_time") + F.expr(horizon))
     )
