@@ -32,8 +32,11 @@ def quotes_to_documents(spark: SparkSession, folder: str) -> DataFrame:
     messages = encode_ticks(stamped, keep=("response_id", "received_at")).select(
         F.col("response_id").alias("msg_offset"), F.col("received_at").alias("broker_time"), "value"
     )
+    # Quotes are parsed once here, not again for each slice.
+    messages.write.parquet(f"{run}/staged/ticks")
     ticks = Topic(path=f"{run}/topics/ticks")
-    feed = TopicFeed(spark, messages, ticks.path, "unix_micros(broker_time)", SLICES)
+    staged = spark.read.schema(messages.schema).parquet(f"{run}/staged/ticks")
+    feed = TopicFeed(spark, staged, ticks.path, "unix_micros(broker_time)", SLICES)
     zscores = staged_zscores(spark, ticks, feed, run, catalogue)
     target = Collection(f"{run}/collections/zscores/window={{window}}")
     jobs.start_loader(
