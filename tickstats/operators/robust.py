@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickstats.functions.buckets import floor_micros
 from tickstats.operators.catalogue import as_specs, spec_array
-from tickstats.operators.matching import match_ticks, meet_stats, score_matches
+from tickstats.operators.matching import each_met, match_ticks, meet_stats, score_matches
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
 
 # Medians are exact in windows of up to so many prices; in larger ones their rank is off by a 20,000th at most.
@@ -43,7 +43,7 @@ def robust_stats(ticks: DataFrame, catalogue: Iterable[WindowSpec] = DEFAULT_CAT
     )
     # Filed under its start, a window is the one that its own ticks meet: they are shuffled once for all labels.
     own = medians.withColumn("timestamp", F.timestamp_micros("_end_us"))
-    met = meet_stats(finite, own, specs, payload=("window", "median", "_end_us", "length_us")).select("symbol", "price", F.inline("met"))
+    met = each_met(meet_stats(finite, own, specs, payload=("window", "median", "_end_us", "length_us")))
     end_us = F.col("_end_us") + F.col("length_us")
     return (
         met.groupBy("symbol", "window", end_us.alias("_end_us"))
