@@ -3,7 +3,8 @@
 A symbol's runs are found in two steps, so that no task holds a symbol's whole
 history.  Runs are first found within each hour.  Only a run at an hour's edge
 can go on in the next one, so at most two runs an hour are then joined up
-along the symbol's time line.
+along the symbol's time line.  Scores are kept for unusual times only, which
+are few, so that the others take little room on their way between tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from tickstats.functions.buckets import floor_micros
 
 _HOUR_US = 3_600_000_000
 _SERIES = ("symbol", "window")
+_UNUSUAL = "high IS NOT NULL"
 
 
 def unusual_episodes(scores: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -28,36 +30,37 @@ def unusual_episodes(scores: DataFrame, threshold: float = 3.0) -> DataFrame:
     score largest in absolute value, the positive one on a tie.
     """
     z = F.col("zscore_price")
+    far = F.when(F.abs(z) >= threshold, z)
     times = (
         scores.where(z.isNotNull() & ~F.isnan(z))
-        .groupBy(*_SERIES, floor_micros("timestamp", _HOUR_US).alias("hour"), "timestamp")
-        .agg(F.count(F.lit(1)).alias("ticks"), F.max(F.struct(F.abs(z).alias("size"), z.alias("score"))).alias("peak"))
-        .withColumn("unusual", F.col("peak.size") >= threshold)
-        .withColumnsRenamed({"timestamp": "start_time"})
-        .withColumn("end_time", F.col("start_time"))
+        .groupBy(*_SERIES, floor_micros("timestamp", _HOUR_US).alias("hour"), F.col("timestamp").alias("start_time"))
+        .agg(F.count(F.lit(1)).alias("ticks"), F.max(far).alias("high"), F.min(far).alias("low"))
     )
     in_hour = Window.partitionBy(*_SERIES, "hour").orderBy("start_time")
-    runs = _join_runs(times, in_hour, F.lit(False), "hour")
+    runs = _join_runs(times, in_hour, F.lit(False), "hour", end="start_time")
     at_edge = F.lag("hour").over(in_hour).isNull() | F.lead("hour").over(in_hour).isNull()
-    runs = runs.withColumn("at_edge", at_edge).where(F.col("unusual") | F.col("at_edge"))
+    # Runs at an edge have one line of their symbol's in common; each other run stays in its hour's.
+    runs = runs.withColumn("line", F.when(~at_edge, F.col("hour"))).where(F.expr(_UNUSUAL) | F.col("line").isNull())
     # Two runs of one hour always have another run between them.
-    along = Window.partitionBy(*_SERIES).orderBy("start_time")
-    joined = _join_runs(runs.where("at_edge"), along, F.lag("hour").over(along) == F.col("hour"))
-    columns = (*_SERIES, "start_time", "end_time", "ticks", F.col("peak.score").alias("peak_zscore"))
-    return runs.where(~F.col("at_edge")).select(*columns).unionByName(joined.where("unusual").select(*columns))
+    along = Window.partitionBy(*_SERIES, "line").orderBy("start_time")
+    joined = _join_runs(runs, along, F.lag("hour").over(along) == F.col("hour"), "line")
+    peak = F.when(F.col("high") >= -F.col("low"), F.col("high")).otherwise(F.col("low"))
+    return joined.where(_UNUSUAL).select(*_SERIES, "start_time", "end_time", "ticks", peak.alias("peak_zscore"))
 
 
-def _join_runs(rows: DataFrame, order, apart, *keys: str) -> DataFrame:
-    """Neighbours in ``order`` that are alike in ``unusual`` as one row, save where ``apart`` holds."""
-    starts = F.coalesce((F.lag("unusual").over(order) != F.col("unusual")) | apart, F.lit(True))
+def _join_runs(rows: DataFrame, order, apart, *keys: str, end: str = "end_time") -> DataFrame:
+    """Neighbours in ``order`` that are alike in being unusual as one row, save where ``apart`` holds."""
+    unusual = F.expr(_UNUSUAL)
+    starts = F.coalesce((F.lag(unusual).over(order) != unusual) | apart, F.lit(True))
     return (
         rows.withColumn("_starts", starts.cast("long"))
         .withColumn("_run", F.sum("_starts").over(order))
-        .groupBy(*_SERIES, *keys, "_run", "unusual")
+        .groupBy(*_SERIES, *keys, "_run")
         .agg(
             F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
+            F.max(end).alias("end_time"),
             F.sum("ticks").alias("ticks"),
-            F.max("peak").alias("peak"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
         )
     )
