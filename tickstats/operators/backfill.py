@@ -22,7 +22,7 @@ def missing_scores(ticks: DataFrame, stored: DataFrame, catalogue: Iterable[Wind
     are the same, because statistics can differ by rounding from run to run.
     """
     z = F.col("zscore_price")
-    digits = F.when(z.isNotNull(), F.format_string("%.8e", z))
+    digits = F.when(z.isNotNull(), F.format_string("%.8e", z)).cast("double")
     counted = [
         df.select(*_KEY, "zscore_price", digits.alias("_digits"), F.lit(n).cast("long").alias("_n"))
         for df, n in ((score_ticks(ticks, catalogue), 1), (stored, -1))
@@ -30,5 +30,6 @@ def missing_scores(ticks: DataFrame, stored: DataFrame, catalogue: Iterable[Wind
     lacks = counted[0].unionByName(counted[1]).groupBy(*_KEY, "_digits").agg(
         F.sum("_n").alias("_lack"), F.max(F.when(F.col("_n") > 0, z)).alias("zscore_price")
     )
-    lacks = lacks.withColumn("_total", F.sum("_lack").over(Window.partitionBy(*_KEY))).where("_total > 0 and _lack > 0")
+    # Scores that are stored as often as they should be are most, and count for nothing here.
+    lacks = lacks.where("_lack != 0").withColumn("_total", F.sum("_lack").over(Window.partitionBy(*_KEY))).where("_total > 0 and _lack > 0")
     return repeat_rows(lacks, "_lack").select(*_KEY, "zscore_price")
