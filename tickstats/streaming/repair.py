@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickstats.operators.messages import decode_typed_ticks, encode_stats, stats_entries
 from tickstats.operators.stats import multi_window_stats
 from tickstats.schemas import DEFAULT_CATALOGUE, WindowSpec
+from tickstats.session import new_run_dir
 from tickstats.sources.sinks import append_batch_to_topic
 from tickstats.sources.topics import Topic, read_topic_table
 
@@ -23,9 +24,13 @@ _KEY = ("timestamp", "symbol", "window")
 
 def latest_stats(spark: SparkSession, stats: Topic) -> DataFrame:
     """Each window's latest published figures, with ``broker_time``, when they were published."""
-    entries = stats_entries(read_topic_table(spark, stats), keep=("broker_time",))
-    figures = F.struct("broker_time", "avg_price", "std_price")
-    return entries.groupBy(*_KEY).agg(F.max_by(figures, "broker_time").alias("_f")).select(*_KEY, "_f.*")
+    return _latest(stats_entries(read_topic_table(spark, stats), keep=("broker_time",)))
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    """Each window's entry with the largest ``broker_time``; taken column by column, as Spark would sort for a struct."""
+    figures = [F.max_by(c, "broker_time").alias(c) for c in ("avg_price", "std_price")]
+    return entries.groupBy(*_KEY).agg(F.max("broker_time").alias("broker_time"), *figures)
 
 
 def repair_stats(
@@ -38,16 +43,23 @@ def repair_stats(
     are.  A folder topic must have been written by
     :func:`tickstats.sources.sinks.topic_sink`: Spark's own file sink hides
     files that others add to its folder.
+
+    The figures published before are decoded once and kept in the session's
+    shared checkpoint folder; afterwards only later messages are decoded.
     """
     started_us = time.time_ns() // 1000
+    before = f"{new_run_dir(spark, 'published-stats')}/latest"
+    latest_stats(spark, stats).write.parquet(before)
+    published_before = spark.read.parquet(before)
     full = multi_window_stats(decode_typed_ticks(read_topic_table(spark, ticks), keep=()), catalogue)
-    full, known = full.alias("full"), latest_stats(spark, stats).alias("known")
+    full, known = full.alias("full"), published_before.alias("known")
     same_window = [F.col(f"full.{k}").eqNullSafe(F.col(f"known.{k}")) for k in _KEY]
     published = F.col("known.broker_time").isNotNull() & _same("avg_price") & _same("std_price")
     changed = full.join(known, same_window, "left").where(~published).select("full.*")
     append_batch_to_topic(encode_stats(changed), stats, -started_us)
     revised = F.unix_micros("broker_time") >= started_us
-    return latest_stats(spark, stats).withColumn("revised", revised).drop("broker_time")
+    later = stats_entries(read_topic_table(spark, stats).where(revised), keep=("broker_time",))
+    return _latest(published_before.unionByName(later)).withColumn("revised", revised).drop("broker_time")
 
 
 def _same(name: str) -> Column:
