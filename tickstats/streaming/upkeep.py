@@ -40,9 +40,9 @@ def unique_messages(batch: DataFrame, published: DataFrame, memory: str = "1 hou
     span = batch.agg(F.min("broker_time"), F.max("broker_time")).first()
     apart = F.expr(f"INTERVAL {memory}")
     recent = published.where(F.col("broker_time").between(F.lit(span[0]) - apart, F.lit(span[1]) + apart)) if span[0] else published.limit(0)
-    known = _identity(recent.select(*MESSAGE.fieldNames()))
-    same_offset = records.join(known.select("msg_offset"), "msg_offset", "left_anti")
-    return same_offset.join(known.select("_tick"), "_tick", "left_anti").select(*MESSAGE.fieldNames())
+    known = _identity(recent.select(*MESSAGE.fieldNames())).select("_tick")
+    new = records.join(known, "_tick", "left_anti")  # first, as the records are grouped by it already
+    return new.join(recent.select("msg_offset"), "msg_offset", "left_anti").select(*MESSAGE.fieldNames())
 
 
 def start_unique_ticks(
