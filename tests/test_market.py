@@ -48,6 +48,12 @@ def test_bars_of_no_ticks(spark):
     assert price_candles(none).count() == 0
 
 
+def test_offsets_order_ticks_of_one_time(spark):
+    rows = [("A", 5.0, at(0), 7), ("A", 9.0, at(0), -2), ("A", 1.0, at(0), 2**63 - 1), ("A", 4.0, at(0), None), ("B", 3.0, at(0), 5), ("B", 2.0, at(1), 1)]
+    bars = price_candles(spark.createDataFrame(rows, "symbol string, price double, timestamp timestamp, msg_offset long")).collect()
+    assert len(bars) == 12 and {(r.symbol, r.open_price, r.close_price, r.ticks) for r in bars} == {("A", 4.0, 1.0, 4), ("B", 3.0, 2.0, 2)}
+
+
 def expected_peers(ticks, peers, least_hours):
     hours = defaultdict(list)
     for t in ticks:
