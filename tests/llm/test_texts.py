@@ -261,6 +261,24 @@ def test_pages_without_an_article_lose_what_their_host_repeats(spark):
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_articles_lose_notices_that_most_articles_of_their_host_share(spark):
+    rng = random.Random(9)
+    notice, quote = sentence(rng, 15), sentence(rng, 15)
+    own = [sentence(rng, 60) for _ in range(8)]
+    page = lambda *blocks: f"<nav>Home</nav><article><h1>Summary</h1>{''.join(f'<p>{b}' for b in blocks)}</article>"
+    rows = [(f"http://a.example/{i}", page(own[i], notice)) for i in range(5)]
+    rows += [(f"http://a.example/{i}", page(quote, own[i])) for i in (5, 6, 7)]  # in three of eight articles
+    rows += [(f"http://b.example/{i}", page(own[0], notice)) for i in range(4)]  # copies of one article
+    rows += [(f"http://c.example/{i}", page(own[0], own[1], sentence(rng, 5))) for i in range(4)]  # versions of one article
+    rows += [(None, page(own[i], notice)) for i in range(4)]
+    texts = [r.text for r in html_text.extract_text(spark.createDataFrame(rows, "url string, html string")).orderBy("url", "text").collect()]
+    text = lambda *blocks: "\n".join(["Summary", *blocks])
+    assert texts[:4] == sorted(text(own[i], notice) for i in range(4))
+    assert texts[4:12] == [text(own[i]) for i in range(5)] + [text(quote, own[i]) for i in (5, 6, 7)]
+    assert texts[12:16] == [text(own[0], notice)] * 4
+    assert all(t.startswith(text(own[0], own[1])) for t in texts[16:])
+
+
 @settings(max_examples=80, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 60_000), st.integers(0, 2**32 - 1)), max_size=700), st.integers(0, 700), st.integers(0, 700))
 def test_blocks_round_trip(ids, start, stop):

@@ -1,16 +1,17 @@
 """The main text of web pages.
 
-Markup settles most pages: text inside an article or main element is content,
-except where elements or their names mark menus, adverts, comments and the
-like.  Pages without such an element are compared with the others of their
-host: long passages that distinct pages repeat are boilerplate, and what stands
-only once is kept.
+Markup and repeats on a page's host decide together.  Markup tells where the
+text is: inside an article or main element, except where elements or their
+names mark menus, adverts, comments and the like.  Notices and adverts that no
+name gives away stand in most articles of their host, and go for that.  Pages
+without an article or main element have only the comparison: long passages
+that distinct pages repeat are boilerplate, and what stands only once is kept.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html import unescape
 
 import numpy as np
@@ -23,6 +24,8 @@ from tickstats.llm.common import map_texts, materialise, row_key
 
 # Words in a row that distinct pages must share before they count as boilerplate.
 LEAST_REPEATED = 12
+# Different articles of a host that must share a block before it counts as a notice; it must stand in half of them too.
+LEAST_ARTICLES = 3
 
 # What may open markup; a tag up to its end, where only an attribute's value may hold ">" in quotes; and an attribute.
 _MARKUP = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
@@ -54,7 +57,7 @@ _CHROME_NAMES = re.compile(rf"(?:^|\s)(?:{_PLACE}[_-]+)*{_FURNITURE}(?:[_-]+(?:{
 _COMMENT = re.compile(r"(?:^|\s)comment(?:[_-]+(?:body|content|item|\d+))?(?=\s|$)", re.IGNORECASE)
 _ANCHORED = frozenset("section h1 h2 h3 h4 h5 h6".split())  # their ids say what the text is about
 _NOT_SHOWN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-# A page with one of these outside comments and scripts is settled by its markup.
+# A page with one of these has an article that markup marks.
 _MAIN = r"(?i)<(article|main)[\s>]"
 
 
@@ -190,22 +193,74 @@ def text_blocks(html: str) -> list[str]:
 def extract_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """``pages`` without ``html`` but with ``text``, the main text: blocks joined by line feeds, empty if there are none.
 
-    A null page is empty.  Pages that no article or main element settles lose
-    the passages they share with other pages of their host; copies of a whole
-    page don't count as other pages.  Without a host nothing is compared.
+    A null page is empty.  Every page is compared with the others of its host,
+    and copies of a whole text don't count as others.  Pages with an article or
+    main element lose blocks that stand in most articles; pages without one lose
+    all passages that they share.  Without a host nothing is compared.
     """
     others = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in (html, "text")])
-    settled = F.coalesce(F.col(html).rlike(_MAIN), F.lit(True))
-    join_blocks = lambda texts: [pa.array(["\n".join(text_blocks(t)) for t in texts], pa.string())]
-    by_markup = map_texts(pages.where(settled), html, {"page": others}, join_blocks, "text string")
-    return by_markup.unionByName(_by_repeats(pages.where(~settled), html, url, others)).select("page.*", "text")
+    marked = F.coalesce(F.col(html).rlike(_MAIN), F.lit(True))
+    articles = _without_notices(pages.where(marked), html, url, others)
+    return articles.unionByName(_by_repeats(pages.where(~marked), html, url, others)).select("page.*", "text")
+
+
+def _host(url: str) -> Column:
+    return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+def _join_blocks(found: DataFrame, join: Callable[[list[str], list[int]], str]) -> DataFrame:
+    """``page`` and its text, which ``join`` makes of the second column, the blocks, and the third, what is repeated of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [join(b, r or []) for b, r in zip(*(x.to_pylist() for x in batch.columns[1:]))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["page", "text"])
+
+    return found.mapInArrow(run, f"page {found.schema['page'].dataType.simpleString()}, text string")
+
+
+def _long_blocks(texts: list[str]) -> list[pa.Array]:
+    """A hash of all blocks, and one for each suffix of the text that starts with a long block, up to that block's end."""
+    pages = [text_blocks(t) for t in texts]
+    heads = [list({_digest(b) for b in p if b.count(" ") >= LEAST_REPEATED - 1}) for p in pages]
+    return [pa.array([_digest("\n".join(p)) for p in pages], pa.int64()), pa.array(heads, pa.list_(pa.int64()))]
+
+
+def _without_notices(pages: DataFrame, html: str, url: str, others: Column) -> DataFrame:
+    """The articles without the blocks that most articles of their host share.
+
+    Articles may quote each other, so only whole blocks count, and only the
+    suffixes that start with one are compared.
+    """
+    key = F.xxhash64(row_key(pages))  # pages that share it by chance lose nothing: notices are told by their own hashes
+    hashed = map_texts(pages, html, {"key": key, "host": _host(url)}, _long_blocks, "article long, heads array<long>")
+    read = materialise(hashed.where("host != ''"))
+    blocks = read.select("key", "host", "article", F.explode("heads").alias("head"))
+    shared = blocks.groupBy("host", "head").agg(F.countDistinct("article").alias("sharing"))
+    hosts = read.groupBy("host").agg(F.countDistinct("article").alias("articles"))
+    often = shared.where(F.col("sharing") >= LEAST_ARTICLES)
+    notices = often.join(hosts, "host").where("2 * sharing >= articles").select("host", "head")
+    repeated = blocks.join(notices, ["host", "head"]).groupBy("key").agg(F.collect_set("head").alias("notices"))
+    all_blocks = lambda texts: [pa.array(map(text_blocks, texts), pa.list_(pa.string()))]
+    whole = map_texts(pages, html, {"key": key, "page": others}, all_blocks, "blocks array<string>")
+    return _join_blocks(whole.join(repeated, "key", "left").select("page", "blocks", "notices"), remove_notices)
+
+
+def remove_notices(blocks: list[str], notices: list[int]) -> str:
+    """The blocks without those whose hashes are given; all of them if most of the text would go, as in versions of one article."""
+    left = [b for b in blocks if _digest(b) not in notices] if notices else blocks
+    return "\n".join(left if 2 * sum(map(len, left)) >= sum(map(len, blocks)) else blocks)
 
 
 def _streams(texts: list[str]) -> list[pa.Array]:
     """Blocks, a hash of all of them, and one for the first words of each suffix of the page's word stream."""
     pages = [text_blocks(t) for t in texts]
     words = [" ".join(p).split(" ") for p in pages]
-    digest = lambda some: xxhash.xxh64_intdigest(" ".join(some)) - (1 << 63)
+    digest = lambda some: _digest(" ".join(some))
     heads = [[digest(w[i : i + LEAST_REPEATED]) for i in range(len(w) - LEAST_REPEATED + 1)] for w in words]
     return [pa.array(pages, pa.list_(pa.string())), pa.array(map(digest, words), pa.int64()), pa.array(heads, pa.list_(pa.int64()))]
 
@@ -218,20 +273,12 @@ def _by_repeats(pages: DataFrame, html: str, url: str, others: Column) -> DataFr
     finds the same repeats without sorting a host in one place: a host's
     suffixes spread over all tasks, and partial aggregation meets common ones.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    keep = {"key": row_key(pages), "host": host, "page": others}
+    keep = {"key": row_key(pages), "host": _host(url), "page": others}
     read = materialise(map_texts(pages, html, keep, _streams, "blocks array<string>, stream long, heads array<long>"))
     suffixes = read.where("host != ''").select("key", "host", "stream", F.posexplode("heads").alias("at", "head"))
     repeated = suffixes.groupBy("host", "head").agg(F.min("stream").alias("a"), F.max("stream").alias("b")).where("a != b")
     covered = suffixes.join(repeated, ["host", "head"]).groupBy("key").agg(F.collect_set("at").alias("covered"))
-    found = read.join(covered, "key", "left").select("page", "blocks", "covered")
-
-    def unique_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [remove_covered(b, c or []) for b, c in zip(*(x.to_pylist() for x in batch.columns[1:]))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["page", "text"])
-
-    return found.mapInArrow(unique_runs, f"page {found.schema['page'].dataType.simpleString()}, text string")
+    return _join_blocks(read.join(covered, "key", "left").select("page", "blocks", "covered"), remove_covered)
 
 
 def remove_covered(blocks: list[str], covered: list[int]) -> str:
